@@ -27,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "sifter",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     }
     if shuffle_partitions:
