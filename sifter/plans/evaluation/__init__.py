@@ -150,3 +150,35 @@ def predictions_full(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def write_per_run(df: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
     """One output folder per run (``run=<name>``), no index column."""
     df.repartition("run").write.mode("overwrite").partitionBy("run").format(fmt).save(out_dir)
+
+
+def run_metrics(rows: DataFrame, batch_size: int = 32) -> DataFrame:
+    """Long metric table (run, metric, class, value): precision, recall and f1
+    per class, and the mean-of-batch-means loss with class null."""
+    m = M.class_counts(rows, RUN)
+    per_class = m.select("run", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col("class").alias("class"),
+                 F.col(name).cast("double").alias("value"))
+        for name in ("precision", "recall", "f1")])).alias("x")).select("run", "x.*")
+    loss = batch_losses(S.with_loss(rows), batch_size).select(
+        "run", F.lit("loss").alias("metric"), F.lit(None).cast("int").alias("class"),
+        F.col("batch_mean").alias("value"))
+    return per_class.unionByName(loss)
+
+
+def evaluate_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-run dev metrics and loss; prediction files for runs that ask for them.
+
+    When ``out_dir`` is given, the dev rows plus ``predicted`` of every run
+    whose valid config sets save_predictions are written under
+    ``out_dir/run=<name>``.
+    """
+    rows = dev_eval(spark, data_dir)
+    if out_dir:
+        from sifter.sources.run_configs import read_runs
+        saving = read_runs(spark, data_dir, require_any=False).where("save_predictions") \
+            .select("run")
+        out = rows.join(F.broadcast(saving), "run", "left_semi").select(
+            "run", "post_id", "split", "label", "logits", "predicted")
+        write_per_run(out, out_dir)
+    return run_metrics(rows)
