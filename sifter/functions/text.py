@@ -44,14 +44,20 @@ def tokens(text: str | Column) -> Column:
 
 
 def ngrams_of(toks: str | Column, n: int) -> Column:
-    """Every run of ``n`` consecutive tokens joined by one space."""
+    """Every run of ``n`` consecutive tokens joined by one space.
+
+    Built from ``n`` shifted slices of the token array zipped together, so no
+    lambda reads the token array: if the optimizer inlines the tokenizing
+    expression, it is still evaluated a fixed number of times per row, not
+    once per n-gram.
+    """
     t = col_of(toks)
     if n == 1:
         return t
-    grams = F.transform(
-        F.sequence(F.lit(1), F.size(t) - n + 1),
-        lambda i: F.array_join(F.slice(t, i, n), " "),
-    )
+    count = F.greatest(F.size(t) - (n - 1), F.lit(0))
+    shifted = [F.slice(t, j + 1, count).alias(f"w{j}") for j in range(n)]
+    grams = F.transform(F.arrays_zip(*shifted),
+                        lambda r: F.concat_ws(" ", *[r[f"w{j}"] for j in range(n)]))
     return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 

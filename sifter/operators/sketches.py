@@ -3,13 +3,14 @@
 Count-min sketch: ``depth`` hash rows of ``width`` counters. Each (row,
 bucket) counter is a grouped count with map-side combine, so a task emits
 at most depth x width rows, and the finished sketch is one small array that
-every task reads as a scalar. An item's estimate is the minimum of its
+every task reads as a constant. An item's estimate is the minimum of its
 counters: never below the true count, and above it by at most e/width of
 the total with probability 1 - exp(-depth) (Cormode and Muthukrishnan 2005).
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -25,30 +26,40 @@ def _bucket(item: Column, row: int, width: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed + 7919 * row).cast("long"), item), F.lit(width))
 
 
+MAX_CELLS = 1 << 22
+
+
 def count_min_sketch(items: DataFrame, item: str, depth: int, width: int,
                      weight: str | None = None, seed: int = 17) -> Column:
-    """Scalar column: the dense counter array (row-major) of the sketch of ``items``."""
+    """The dense counter array (row-major) of the sketch of ``items``, as a literal column.
+
+    Counters are summed by a grouped aggregation with map-side combine; only
+    the finished ``depth x width`` counters (a size set by the error bounds,
+    not by the data, and checked against ``MAX_CELLS``) reach the driver,
+    and they return to the tasks as one constant.
+    """
+    if depth * width > MAX_CELLS:
+        raise ValueError(f"sketch of {depth} x {width} counters is too large")
     w = F.col(weight) if weight else F.lit(1).cast("long")
     cells = items.select(F.explode(F.array(*[
         F.struct(F.lit(r).alias("r"), _bucket(F.col(item), r, width, seed).alias("b"))
         for r in range(depth)])).alias("c"), w.alias("w"))
     counts = cells.groupBy(F.col("c.r").alias("r"), F.col("c.b").alias("b")).agg(
         F.sum("w").alias("n"))
-    # depth x width entries: a fixed-size array, independent of the data size.
-    dense = counts.agg(F.map_from_entries(F.collect_list(
-        F.struct((F.col("r") * width + F.col("b")).alias("k"), F.col("n")))).alias("m")).select(
-        F.transform(F.sequence(F.lit(0), F.lit(depth * width - 1)),
-                    lambda k: F.coalesce(F.element_at(F.col("m"), k), F.lit(0).cast("long")))
-        .alias("sketch"))
-    return dense.select("sketch").scalar()
+    dense = [0] * (depth * width)
+    for r, b, n in counts.collect():
+        dense[r * width + b] = int(n)
+    # One JSON literal: constant folding turns it into the array once.
+    return F.from_json(F.lit(json.dumps(dense)), "array<bigint>")
 
 
 def cms_estimate(sketch: Column, item: str | Column, depth: int, width: int,
                  seed: int = 17) -> Column:
+    """Minimum over the rows of the item's counters: never below its true count."""
     it = F.col(item) if isinstance(item, str) else item
-    return F.least(*[F.element_at(sketch, (F.lit(r * width + 1) + _bucket(it, r, width, seed)).cast("int"))
-                     for r in range(depth)]) if depth > 1 else \
-        F.element_at(sketch, (_bucket(it, 0, width, seed) + 1).cast("int"))
+    cells = [F.element_at(sketch, (F.lit(r * width + 1) + _bucket(it, r, width, seed)).cast("int"))
+             for r in range(depth)]
+    return F.least(*cells) if depth > 1 else cells[0]
 
 
 def score_histogram_auc(rows: DataFrame, group: list[str], resolution: float = 1e-3,

@@ -38,28 +38,27 @@ def with_term_counts(docs: DataFrame, lo: int, hi: int, text: str = "text") -> D
     """Add ``tfs``: array of (term, tf) for the n-grams of each document.
 
     The terms are sorted; a run of equal terms starts where a term differs
-    from its predecessor and ends where it differs from its successor, and
-    its length is the count. Starts and ends are zipped so that no lambda
-    reads another computed array (which the optimizer could inline and
-    re-evaluate per element).
+    from its predecessor, and its length is the distance to the next start.
+    Every step zips whole arrays (``zip_with``), so no lambda reads another
+    array column: the optimizer then sees the sorted terms referenced several
+    times and keeps them as one computed column instead of re-evaluating the
+    tokenizer and the sort inside per-element lambdas.
     """
-    # Tokens are a column of their own: the n-gram lambdas then read the
-    # array instead of re-running the regular expression per element.
     staged = docs.withColumn("_t", tokens(text))
     staged = staged.withColumn("_s", F.sort_array(terms("_t", lo, hi))).drop("_t")
     s = F.col("_s")
-    last = F.size(s) - 1
-    positions = F.sequence(F.lit(0), last)
-    starts = F.filter(positions, lambda i: F.when(i == 0, F.lit(True))
-                      .otherwise(F.get(s, i) != F.get(s, i - 1)))
-    ends = F.filter(positions, lambda i: F.when(i == last, F.lit(True))
-                    .otherwise(F.get(s, i) != F.get(s, i + 1)))
-    pairs = F.transform(
-        F.arrays_zip(starts.alias("a"), ends.alias("b")),
-        lambda r: F.struct(F.get(s, r["a"]).alias("term"),
-                           (r["b"] - r["a"] + 1).cast("long").alias("tf")))
+    n = F.size(s)
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(1))))
+    starts = F.zip_with(s, before, lambda a, b: ~a.eqNullSafe(b))
+    start_pos = F.array_compact(F.zip_with(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), starts,
+                                           lambda i, f: F.when(f, i)))
+    uniq = F.array_compact(F.zip_with(s, starts, lambda x, f: F.when(f, x)))
+    next_pos = F.concat(F.slice(start_pos, 2, F.greatest(F.size(start_pos) - 1, F.lit(0))),
+                        F.array(n + 1))
+    tf = F.zip_with(next_pos, start_pos, lambda e, b: (e - b).cast("long"))
+    pairs = F.arrays_zip(uniq.alias("term"), tf.alias("tf"))
     empty = F.array().cast("array<struct<term:string,tf:bigint>>")
-    return staged.withColumn("tfs", F.when(F.size(s) > 0, pairs).otherwise(empty)).drop("_s")
+    return staged.withColumn("tfs", F.when(n > 0, pairs).otherwise(empty)).drop("_s")
 
 
 def ngram_counts(docs: DataFrame, lo: int = 1, hi: int = 2,

@@ -15,11 +15,16 @@ QUANTILES = [0.5, 0.9, 0.95, 0.99]
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct 1- and 2-gram terms per split (0.5% rsd)."""
-    docs = ingest_posts(spark, data_dir).select("split", tokens("text").alias("_t"))
-    occ = docs.select("split", F.explode(terms("_t", 1, 2)).alias("term"))
-    return occ.groupBy("split").agg(
-        F.approx_count_distinct("term", rsd=0.005).cast("long").alias("n_terms_est"))
+    """HyperLogLog++ estimate of distinct 1- and 2-gram terms per split.
+
+    ``rsd=0.01`` gives precision 14 (2^14 registers per split and task, a
+    standard error of about 0.8%), so the estimate is within 2% of the true
+    count with probability above 0.95. The input is the (document, term)
+    pairs, so a term repeated inside a document is hashed once.
+    """
+    pairs = T.ngram_counts(ingest_posts(spark, data_dir), 1, 2)
+    return pairs.groupBy("split").agg(
+        F.approx_count_distinct("term", rsd=0.01).cast("long").alias("n_terms_est"))
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def build_session(master: str | None = None, app_name: str = "sifter",
     """Create or reuse a session with the settings the jobs rely on.
 
     UTC timestamps, adaptive execution with skew-join splitting and
-    partition coalescing, Arrow batches for pandas UDFs, and no web UI.
+    partition coalescing (with a small minimum partition size, as text
+    stages are CPU-bound), Arrow batches for pandas UDFs, and no web UI.
     On a cluster pass ``master=None`` so spark-submit decides.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -23,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "sifter",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Text stages (tokenizing, n-grams) cost far more CPU per byte than
+        # the shuffles that feed them; keep small shuffles spread over cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
