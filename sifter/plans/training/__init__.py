@@ -202,3 +202,159 @@ def train_tfidf_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     spark.createDataFrame(logs, LOG_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(out_dir, "_train_log"))
     return spark.createDataFrame(summary, RUN_RESULT)
+
+
+PHASE_RESULT = T.StructType([
+    T.StructField("run", T.StringType()), T.StructField("phase", T.StringType()),
+    T.StructField("epochs_run", T.IntegerType()), T.StructField("best_epoch", T.IntegerType()),
+    T.StructField("best_val_loss", T.DoubleType()), T.StructField("stop_epoch", T.IntegerType()),
+    T.StructField("dev_f1_1", T.DoubleType()), T.StructField("model_path", T.StringType()),
+])
+
+
+def _valid_runs(spark: SparkSession, data_dir: str, kind: str | None = None) -> list[dict]:
+    """The valid run configs (one small row each), checked before any run starts."""
+    from sifter.sources.run_configs import assert_trainable, read_runs
+    runs_df = read_runs(spark, data_dir, require_any=False)
+    if kind:
+        runs_df = runs_df.where(F.col("kind") == kind)
+    if kind != "encoder":
+        assert_trainable(runs_df.where(F.col("kind") == "tfidf"))
+    # One row per configured run: the jobs loop over the run list.
+    return [r.asDict() for r in runs_df.orderBy("run").collect()]
+
+
+def two_phase_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two-phase training of every TF-IDF run with ``train_and_val`` set.
+
+    Phase ``train`` fits the features on train plus dev, trains the head on
+    train and stops early on the dev loss. Phase ``combined`` continues from
+    the best phase-one model on train plus dev for ``final_epochs`` with
+    ``final_patience``; its dev loss is then measured on rows it trains on,
+    so it is reported as in-sample. Each phase's model is saved under
+    ``out_dir/<run>/<phase>``. One row per run and phase.
+    """
+    out_dir = out_dir or scratch_path(spark, "two-phase")
+    docs = ingest_posts(spark, data_dir)
+    dev_docs = docs.where(F.col("split") == "dev")
+    rows = []
+    for run in _valid_runs(spark, data_dir, "tfidf"):
+        if not run["train_and_val"]:
+            continue
+        base = os.path.join(out_dir, run["run"])
+        first = fit_tfidf_head(docs, features_of(run), head_config_of(run, "train"),
+                               fit_splits=("train", "dev"), save_dir=os.path.join(base, "train"))
+        r1 = first.result
+        rows.append((run["run"], "train", r1.epochs_run, r1.best_epoch, r1.best_val_loss,
+                     r1.stop_epoch, _f1_1(first.score_docs(dev_docs)), os.path.join(base, "train")))
+        feats = first.features
+        union = feats.vectors(docs.where(F.col("split").isin("train", "dev")), keep=["label"])
+        dev = feats.vectors(dev_docs, keep=["label"])
+        path2 = os.path.join(base, "combined")
+        feats.save(os.path.join(path2, "features"))
+
+        def save_best(model: HeadModel, epoch: int, path: str = path2) -> None:
+            model.save(spark, os.path.join(path, "head"))
+
+        r2 = train_head(union, dev, feats.size, head_config_of(run, "combined"), sparse=True,
+                        save_best=save_best, initial=r1.model)
+        second = TfidfRun(feats, r2)
+        rows.append((run["run"], "combined", r2.epochs_run, r2.best_epoch, r2.best_val_loss,
+                     r2.stop_epoch, _f1_1(second.score_docs(dev_docs)), path2))
+    return spark.createDataFrame(rows, PHASE_RESULT)
+
+
+def encoder_head_config(run: dict, monitor: bool = True) -> HeadConfig:
+    """Head settings of an encoder run; the head learning rate is lr_classifier."""
+    return HeadConfig(
+        hidden_dims=list(run["hidden_dims"] or [512]), simple=bool(run["simple"]),
+        dropout=float(run["dropout"]), learning_rate=float(run["lr_classifier"]),
+        weight_decay=float(run["weight_decay"]), batch_size=int(run["batch_size"]),
+        epochs=int(run["epochs"]), patience=int(run["patience"]), monitor=monitor)
+
+
+FINAL_LOG = T.StructType([
+    T.StructField("run", T.StringType()), T.StructField("epoch", T.IntegerType()),
+    T.StructField("train_loss", T.DoubleType()), T.StructField("examples", T.LongType()),
+    T.StructField("model_path", T.StringType()),
+])
+
+
+def final_train_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final training of each encoder run's head on train plus dev, no validation.
+
+    The head reads the current stored encoder vector of every labelled train
+    and dev post; it trains for the run's ``epochs`` with no early stopping,
+    and the last model is saved under ``out_dir/<run>``. One row per run and
+    epoch with the epoch's mean batch loss.
+    """
+    out_dir = out_dir or scratch_path(spark, "final-union")
+    train, dev = encoder_head_data(spark, data_dir)
+    union = train.unionByName(dev)
+    n = union.count()
+    rows = []
+    for run in _valid_runs(spark, data_dir, "encoder"):
+        res = train_head(union, None, PV.WIDTH, encoder_head_config(run, monitor=False),
+                         sparse=False)
+        path = os.path.join(out_dir, run["run"])
+        res.model.save(spark, path)
+        rows += [(run["run"], e["epoch"], e["train_loss"], n, path) for e in res.log]
+    return spark.createDataFrame(rows, FINAL_LOG)
+
+
+SWEEP_REPORT = T.StructType([
+    T.StructField("run", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("epochs_run", T.IntegerType()), T.StructField("best_epoch", T.IntegerType()),
+    T.StructField("best_val_loss", T.DoubleType()), T.StructField("stop_epoch", T.IntegerType()),
+    T.StructField("dev_precision_1", T.DoubleType()), T.StructField("dev_recall_1", T.DoubleType()),
+    T.StructField("dev_f1_0", T.DoubleType()), T.StructField("dev_f1_1", T.DoubleType()),
+])
+
+
+def _dev_report(scored: DataFrame) -> tuple[float, float, float, float]:
+    m = {r["class"]: r for r in class_counts(scored.where(F.col("label").isin(0, 1)), [])
+         .select("class", "precision", "recall", "f1").collect()}
+    one, zero = m.get(1), m.get(0)
+    return (float(one["precision"]) if one else 0.0, float(one["recall"]) if one else 0.0,
+            float(zero["f1"]) if zero else 0.0, float(one["f1"]) if one else 0.0)
+
+
+def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and evaluate one model per valid run config, all under the same seed.
+
+    TF-IDF runs build their own features (fit on train, or on train plus dev
+    with ``train_and_val``) and train the head with early stopping on dev;
+    encoder runs train the head on stored encoder vectors, with early
+    stopping on dev when the run names validation data, else on train plus
+    dev for all epochs. Every run is scored on dev; one report row per run.
+    """
+    out_dir = out_dir or scratch_path(spark, "sweep")
+    docs = ingest_posts(spark, data_dir)
+    dev_docs = docs.where(F.col("split") == "dev")
+    enc_train, enc_dev = None, None
+    rows = []
+    for run in _valid_runs(spark, data_dir):
+        path = os.path.join(out_dir, run["run"])
+        if run["kind"] == "tfidf":
+            fit_splits = ("train", "dev") if run["train_and_val"] else ("train",)
+            trained = fit_tfidf_head(docs, features_of(run), head_config_of(run),
+                                     fit_splits=fit_splits, save_dir=path)
+            res, scored = trained.result, trained.score_docs(dev_docs)
+        else:
+            if enc_train is None:
+                enc_train, enc_dev = encoder_head_data(spark, data_dir)
+            final = run["val_data"] is None
+            cfg = encoder_head_config(run, monitor=not final)
+            train = enc_train.unionByName(enc_dev) if final else enc_train
+
+            def save_best(model: HeadModel, epoch: int, p: str = path) -> None:
+                model.save(spark, p)
+
+            res = train_head(train, None if final else enc_dev, PV.WIDTH, cfg, sparse=False,
+                             save_best=save_best)
+            if final:
+                res.model.save(spark, path)
+            scored = res.model.transform(enc_dev, keep=["label"])
+        rows.append((run["run"], run["kind"], res.epochs_run, res.best_epoch, res.best_val_loss,
+                     res.stop_epoch, *_dev_report(scored)))
+    return spark.createDataFrame(rows, SWEEP_REPORT)
