@@ -34,6 +34,10 @@ def build_session(master: str | None = None, app_name: str = "sifter",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     }
+    if master and master.startswith("local"):
+        # Local mode runs the tasks inside the driver JVM, whose default
+        # 1 GB heap cannot hold a head's per-task weight updates.
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
