@@ -52,10 +52,21 @@ def load_tfidf_run(spark: SparkSession, path: str) -> tuple[TF.TfidfModel, HeadM
 
 def fit_tfidf_head(docs: DataFrame, params: TF.TfidfParams, cfg: HeadConfig,
                    fit_splits=("train",), train_splits=("train",), dev_split: str | None = "dev",
-                   save_dir: str | None = None) -> TfidfRun:
-    """Fit features on ``fit_splits`` and a head on ``train_splits``, monitoring dev."""
-    fit = docs.where(F.col("split").isin(*fit_splits))
-    feats = TF.TfidfFeaturizer(params).fit(fit)
+                   save_dir: str | None = None,
+                   fitted: dict | None = None) -> TfidfRun:
+    """Fit features on ``fit_splits`` and a head on ``train_splits``, monitoring dev.
+
+    ``fitted`` maps (params, fit_splits) to feature models already fitted on
+    the same documents; runs that share a feature setting then reuse one
+    vocabulary and idf instead of counting the corpus again.
+    """
+    key = (params, tuple(fit_splits))
+    feats = fitted.get(key) if fitted is not None else None
+    if feats is None:
+        fit = docs.where(F.col("split").isin(*fit_splits))
+        feats = TF.TfidfFeaturizer(params).fit(fit)
+        if fitted is not None:
+            fitted[key] = feats
     train = feats.vectors(docs.where(F.col("split").isin(*train_splits)), keep=["label"])
     dev = feats.vectors(docs.where(F.col("split") == dev_split), keep=["label"]) \
         if dev_split else None
@@ -189,11 +200,11 @@ def train_tfidf_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     runs = [r.asDict() for r in runs_df.orderBy("run").collect()]
     out_dir = out_dir or scratch_path(spark, "tfidf-runs")
     docs = ingest_posts(spark, data_dir)
-    summary, logs = [], []
+    summary, logs, fitted = [], [], {}
     for run in runs:
         fit_splits = ("train", "dev") if run["train_and_val"] else ("train",)
         trained = fit_tfidf_head(docs, features_of(run), head_config_of(run), fit_splits=fit_splits,
-                                 save_dir=os.path.join(out_dir, run["run"]))
+                                 save_dir=os.path.join(out_dir, run["run"]), fitted=fitted)
         res = trained.result
         f1 = _f1_1(trained.score_docs(docs.where(F.col("split") == "dev")))
         summary.append((run["run"], res.epochs_run, res.best_epoch, res.best_val_loss,
@@ -332,13 +343,13 @@ def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     docs = ingest_posts(spark, data_dir)
     dev_docs = docs.where(F.col("split") == "dev")
     enc_train, enc_dev = None, None
-    rows = []
+    rows, fitted = [], {}
     for run in _valid_runs(spark, data_dir):
         path = os.path.join(out_dir, run["run"])
         if run["kind"] == "tfidf":
             fit_splits = ("train", "dev") if run["train_and_val"] else ("train",)
             trained = fit_tfidf_head(docs, features_of(run), head_config_of(run),
-                                     fit_splits=fit_splits, save_dir=path)
+                                     fit_splits=fit_splits, save_dir=path, fitted=fitted)
             res, scored = trained.result, trained.score_docs(dev_docs)
         else:
             if enc_train is None:
