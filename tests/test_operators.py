@@ -236,3 +236,10 @@ def test_tsv_round_trip_keeps_quotes_and_backslashes(spark):
     assert back[3].text == "tab here next"
     assert back[5].text == "NA" and back[5].label == 1
     assert back[4].text in ("", None)
+
+
+def test_uncapped_vocabulary_index_is_byte_order_rank(spark, texts):
+    counts = TF.ngram_counts(texts.withColumn("split", F.lit("train")), 1, 2)
+    vocab = TF.select_vocabulary(TF.term_stats(counts), 1, None).collect()
+    ordered = sorted((r.term for r in vocab), key=lambda t: t.encode("utf-8"))
+    assert {r.term: r.idx for r in vocab} == {t: i for i, t in enumerate(ordered)}
