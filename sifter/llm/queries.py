@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm import language_id, mixing, packing, simhash, substring_dedup, url_reputation
+from sifter.llm import (
+    embedding_dedup,
+    html_text,
+    language_id,
+    mixing,
+    neighbour_graph,
+    packing,
+    simhash,
+    substring_dedup,
+    url_reputation,
+    warc,
+)
+from sifter.llm.stored import stored
+from sifter.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +79,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of at most 4,096 tokens."""
     return packing.pack(_table(spark, folder, "documents"),
                         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbour_graph.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and report what reading them back gives."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(_table(spark, folder, "pages"), path, "page_id", "url", "html")
+    key = lambda c: F.substring_index(c, ":", -1).cast("long")
+    found = stored(warc.read_archive(spark, path).select(
+        key("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("kind").alias("record_type"), key("refers_to").alias("refers_to")), "records")
+    held = found.where("record_type = 'response'")
+    source = held.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    again = found.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(source, "refers_to")
+    return held.unionByName(again.select(held.columns))

@@ -83,11 +83,18 @@ def _longs(values: list[int]):
     return F.array(*[F.lit(_signed(v)).cast("long") for v in values])
 
 
+def _spread(fps: DataFrame) -> DataFrame:
+    """Even out rows that are about to become many, over as many tasks as shuffles use."""
+    return fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def _partnered(fps: DataFrame, radius: int) -> DataFrame:
     """The fingerprints that may have a partner within ``2 * radius`` bits.
 
     With three blocks, each pair of blocks is a key of 42 or 43 bits. The three
     pairs see each differing bit twice, so one sees at most two thirds of them.
+    A key's group holds distinct fingerprints that agree in 41 bits or more; it
+    is sorted, never gathered, so all keys go through a single shuffle.
     """
     inner = (4 * radius // 3 + 1) // 2
     cuts = [round(BITS * i / 3) for i in range(4)]
@@ -96,11 +103,12 @@ def _partnered(fps: DataFrame, radius: int) -> DataFrame:
         left_out = range(cuts[i], cuts[i + 1])
         drop = sum(1 << p for p in left_out)
         masks += [(drop, flip) for flip in _flips((p for p in range(BITS) if p not in left_out), inner)]
-    keys = fps.select("fp", F.explode(F.arrays_zip(_longs([m for m, _ in masks]).alias("drop"),
+    keys = _spread(fps).select("fp", F.explode(F.arrays_zip(_longs([m for m, _ in masks]).alias("drop"),
                                                    _longs([f for _, f in masks]).alias("flip"))).alias("m")) \
         .select("fp", F.col("fp").bitwiseOR(F.col("m.drop")).bitwiseXOR(F.col("m.flip")).alias("key"))
-    met = keys.groupBy("key").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo != hi")
-    return keys.join(met.select("key"), "key", "left_semi").select("fp").distinct()
+    same = Window.partitionBy("key")
+    return keys.select("fp", (F.min("fp").over(same) != F.max("fp").over(same)).alias("met")) \
+        .where("met").select("fp").distinct()
 
 
 def links(fps: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -114,7 +122,7 @@ def links(fps: DataFrame, max_bits: int = 4) -> DataFrame:
         raise ValueError("max_bits must be even and at least 2")
     radius = max_bits // 2
     near = stored(_partnered(fps, radius), "partnered")
-    balls = near.select("fp", F.explode(_longs(_flips(range(BITS), radius))).alias("flip")) \
+    balls = _spread(near).select("fp", F.explode(_longs(_flips(range(BITS), radius))).alias("flip")) \
         .select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"))
     hub = F.min("fp").over(Window.partitionBy("variant"))  # a ball holds a fixed number of rows
     return balls.select("fp", hub.alias("hub")).where("fp != hub").distinct() \
