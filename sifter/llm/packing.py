@@ -9,11 +9,9 @@ fewer tasks, until one task's worth of windows is left.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +21,44 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sifter.llm.stored import stored
 
-_KNOWN_WORDS = 200_000
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 _PLACED = {"id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
            "doc_tokens": pa.int64(), "window": pa.int64(), "offset": pa.int64(), "used": pa.int32(),
            "closed": pa.bool_()}
 _SCHEMA = from_arrow_schema(pa.schema(_PLACED))
 
 
-class Encoder:
-    """Token ids of texts, by a tokenizer whose tokens never span white space.
+class KnownWords(dict):
+    """Token ids of words, as little-endian 32-bit numbers, encoded when first asked for.
 
-    Words repeat, so each is encoded once and then looked up; the memory of
-    words is emptied when it holds ``_KNOWN_WORDS``.
+    For a tokenizer whose tokens never span white space, nor letters together
+    with other characters, and that ignores case. So ``Word,`` is made of
+    ``word`` and ``,``. When full, it forgets the half that came last: frequent
+    words come early.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, list[int]] = {}
+        super().__init__()
+        self.most, self.tokenizer = most, Tokenizer.from_file(tokenizer_file)
 
-    def ids(self, text: str | None) -> np.ndarray:
-        words = text.encode().split() if text else []
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > _KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, e.ids) for w, e in zip(new, found))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype="<u4")
+    def __missing__(self, word: bytes) -> bytes:
+        body = word.rstrip(_MARKS)
+        low = body.decode().replace("Σ", "σ").lower()  # no special form at a word's end
+        key = low.encode()
+        if key != word and low.isalpha():
+            ids = self[key] + (self[word[len(body):]] if len(body) < len(word) else b"")
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > self.most:
+            for word in list(self)[self.most // 2:]:
+                del self[word]
+        return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
 
 
 class OpenWindows:
@@ -114,19 +118,21 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _place(docs: DataFrame, tokenizer_file: str, capacity: int, open_windows: int, end_id: int) -> DataFrame:
+    end = end_id.to_bytes(4, "little")
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, bins = Encoder(tokenizer_file), OpenWindows(capacity, open_windows)
+        known, bins = KnownWords(tokenizer_file), OpenWindows(capacity, open_windows)
 
         def windows():
             for batch in batches:
                 for key, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.append(encoder.ids(text.as_py()), np.uint32(end_id)).astype("<u4")
-                    for start in range(0, len(ids), capacity):
-                        part = ids[start:start + capacity]
-                        piece = (key.as_py(), start, len(part), zlib.crc32(part.tobytes()), len(ids))
-                        for done in bins.add([piece], len(part)):
+                    ids = known.encode(text.as_py()) + end
+                    for start in range(0, len(ids), 4 * capacity):
+                        part = ids[start:start + 4 * capacity]
+                        piece = (key.as_py(), start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4)
+                        for done in bins.add([piece], piece[2]):
                             yield (*done, True)
             for done in bins.rest():
                 yield (*done, False)
