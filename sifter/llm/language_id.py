@@ -71,7 +71,7 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class LanguageModel:
     """Sorted key arrays with natural log-probabilities, one column for each language.
 
-    ``backoff`` holds the weight that a context gives to the shorter model. The
+    The backoffs hold the weight that a context gives to the shorter model. The
     last row of each table answers for keys that training never saw.
     """
 
@@ -83,6 +83,7 @@ class LanguageModel:
     backoff: np.ndarray
     uni: np.ndarray
     uni_logp: np.ndarray
+    uni_backoff: np.ndarray
     limits: np.ndarray
 
     @staticmethod
@@ -106,7 +107,8 @@ class LanguageModel:
         at = self._find(self.bi, grams & ((1 << 2 * _SHIFT) - 1))
         out = self.bi_logp[at]
         new = np.flatnonzero(at == len(self.bi))
-        out[new] = self.uni_logp[self._find(self.uni, grams[new] & ((1 << _SHIFT) - 1))]
+        last, first = grams[new] & ((1 << _SHIFT) - 1), (grams[new] >> _SHIFT) & ((1 << _SHIFT) - 1)
+        out[new] = self.uni_logp[self._find(self.uni, last)] + self.uni_backoff[self._find(self.uni, first)]
         return out
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,10 +159,11 @@ def _kneser_ney(counts: pd.DataFrame, languages: list[str]) -> LanguageModel:
     tri = np.unique(counts.gram.to_numpy(np.int64))
     low = (1 << 2 * _SHIFT) - 1
     bi = np.unique(np.concatenate((tri & low, tri >> _SHIFT)))
-    uni = np.unique(bi & ((1 << _SHIFT) - 1))
+    uni = np.unique(np.concatenate((bi & ((1 << _SHIFT) - 1), bi >> _SHIFT)))
     width = len(languages)
     model = LanguageModel(languages, tri, np.zeros((len(tri) + 1, width)), bi, np.zeros((len(bi) + 1, width)),
-                          np.zeros((len(bi) + 1, width)), uni, np.zeros((len(uni) + 1, width)), np.full(width, np.inf))
+                          np.zeros((len(bi) + 1, width)), uni, np.zeros((len(uni) + 1, width)),
+                          np.zeros((len(uni) + 1, width)), np.full(width, np.inf))
     for k, lang in enumerate(languages):
         own = counts[counts.lang == lang]
         n = np.zeros(len(tri))
@@ -170,17 +173,17 @@ def _kneser_ney(counts: pd.DataFrame, languages: list[str]) -> LanguageModel:
         context = np.searchsorted(bi, tri >> _SHIFT)
         before = np.bincount(shorter[seen], minlength=len(bi)).astype(float)
         last = np.searchsorted(uni, bi & ((1 << _SHIFT) - 1))
-        first = bi >> _SHIFT
+        first = np.searchsorted(uni, bi >> _SHIFT)
         kinds = np.bincount(last[before > 0], minlength=len(uni)).astype(float)
         # characters: in how many contexts each continues, over a uniform share for new ones
         share = _DISCOUNT * (kinds > 0).sum() / max(kinds.sum(), 1) if kinds.sum() else 1.0
         p1 = np.append(np.maximum(kinds - _DISCOUNT, 0) / max(kinds.sum(), 1), 0) + share / (len(uni) + 1)
         # pairs
-        group = np.unique(first, return_inverse=True)[1]
-        total = np.bincount(group, before)[group]
-        spread = np.bincount(group, before > 0)[group]
+        total = np.bincount(first, before, len(uni))
+        spread = np.bincount(first, before > 0, len(uni))
         rest = np.where(total > 0, _DISCOUNT * spread / np.maximum(total, 1), 1.0)
-        p2 = np.maximum(before - _DISCOUNT, 0) / np.maximum(total, 1) + rest * p1[last]
+        p2 = np.maximum(before - _DISCOUNT, 0) / np.maximum(total, 1)[first] + rest[first] * p1[last]
+        model.uni_backoff[:-1, k] = np.log(rest)
         # trigrams
         total = np.bincount(context, n, len(bi))
         spread = np.bincount(context, seen, len(bi))

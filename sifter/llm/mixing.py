@@ -181,5 +181,6 @@ def mix(docs: DataFrame, members: Column, id_col: str = "doc_id", text_col: str
         "copies", full + (F.sum("__size").over(order) - F.col("__size") / 2 < F.col("__rest")).cast("int"))
     sure = joined.where(~inside).withColumn("copies", full + F.coalesce(cell < F.col("__cell"), F.lit(False)).cast("int"))
     out = sure.unionByName(edge).withColumnRenamed("__size", "size") \
+        .withColumn("copies", F.least("copies", F.lit(most_repeats))) \
         .drop("__pattern", "__draw", "__cell", "__rest", "__full")
     return Mix(out, sizes, targets)
