@@ -62,18 +62,17 @@ def cms_estimate(sketch: Column, item: str | Column, depth: int, width: int,
     return F.least(*cells) if depth > 1 else cells[0]
 
 
-def score_histogram_auc(rows: DataFrame, group: list[str], resolution: float = 1e-3,
-                        clip: float = 40.0) -> DataFrame:
+def score_histogram_auc(rows: DataFrame, group: list[str], resolution: float = 1e-3) -> DataFrame:
     """AUC from a histogram of the logit margin z1 - z0 (monotone in p1).
 
     Each (group, bin, label) cell is a count; pairs in different bins are
     ordered exactly and pairs sharing a bin count one half, so the summary is
-    at most 2 x clip / resolution cells per group whatever the row count.
-    Margins beyond +-clip have p1 equal to 0 or 1 in double precision.
+    no larger than the range of margins over the resolution, whatever the row
+    count. Bin numbers are doubles, so no margin is too large for them.
     """
     from sifter.operators.ordering import with_running
     d = F.element_at("logits", 2) - F.element_at("logits", 1)
-    b = F.floor(F.greatest(F.lit(-clip), F.least(F.lit(clip), d)) / resolution).cast("long")
+    b = F.rint(d / resolution)
     cells = rows.groupBy(*group, b.alias("bin")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     lv = with_running(cells, group, ["bin"], F.col("bin"),

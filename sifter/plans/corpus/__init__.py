@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sifter.functions.text import word_count
 from sifter.sources import posts as P
 from sifter.sources import tsv
-from sifter.sources.tables import read_table
+from sifter.sources.tables import read_table, written
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,11 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_corpus(spark: SparkSession, data_dir: str, union_path: str | None = None) -> DataFrame:
     """Split sizes, union size, longest train text in words and positives.
 
-    When ``union_path`` is given, the train+dev union is also written there
-    as a Parquet table with its split column.
+    The train+dev union is written as a Parquet table with its split column, at
+    ``union_path`` or in a new folder of the shared checkpoint folder.
     """
     docs = ingest_posts(spark, data_dir)
-    if union_path:
-        union_train_dev(spark, data_dir).write.mode("overwrite").parquet(union_path)
+    written(union_train_dev(spark, data_dir), union_path, "union")
     split, label = F.col("split"), F.col("label")
     row = docs.agg(
         F.count_if(split == "train").alias("n_train"),
@@ -147,16 +146,20 @@ def explore_corpus(spark: SparkSession, data_dir: str, union_path: str | None =
 
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of train word counts; all bins present."""
-    values = word_counts(spark, data_dir).where(F.col("split") == "train").select("n_words")
+    return histogram(word_counts(spark, data_dir).where(F.col("split") == "train"), bins)
+
+
+def histogram(values: DataFrame, bins: int) -> DataFrame:
+    """Equal-width histogram of ``n_words``; a value on an edge belongs to the upper bin, the maximum to the last."""
     stats = values.agg(F.min("n_words").alias("mn"), F.max("n_words").alias("mx"))
     mn, mx = stats.select("mn").scalar(), stats.select("mx").scalar()
     lo = F.when(mn == mx, mn - 0.5).otherwise(mn).cast("double")
     hi = F.when(mn == mx, mx + 0.5).otherwise(mx).cast("double")
     width = (hi - lo) / bins
     counts = values.groupBy(
-        F.least(F.floor((F.col("n_words") - lo) / width), F.lit(bins - 1)).cast("int").alias("bin")
+        F.least(F.floor((F.col("n_words") - lo) * bins / (hi - lo)), F.lit(bins - 1)).cast("int").alias("bin")
     ).agg(F.count(F.lit(1)).alias("n"))
-    edges = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(mn.isNotNull())
+    edges = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).where(mn.isNotNull())
     return (edges.join(F.broadcast(counts), "bin", "left")
             .select("bin", (lo + F.col("bin") * width).alias("bin_lo"),
                     (lo + (F.col("bin") + 1) * width).alias("bin_hi"),

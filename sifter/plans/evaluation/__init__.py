@@ -12,6 +12,8 @@ from sifter.operators import metrics as M
 from sifter.operators.ordering import with_running
 from sifter.plans.corpus import ingest_posts
 from sifter.sources import scores as S
+from sifter.sources.run_configs import read_runs
+from sifter.sources.tables import written
 
 RUN = ["run"]
 
@@ -111,21 +113,17 @@ def metrics_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions_probs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Dev predictions with p1; written per run when ``out_dir`` is given."""
+    """Dev predictions with p1, written with one folder per run."""
     dev = S.read_scores(spark, data_dir).where(F.col("split") == "dev")
     out = S.with_predictions(dev).select("run", "post_id", "label", "p1", "predicted")
-    if out_dir:
-        write_per_run(out, out_dir)
-    return out
+    return written(out, out_dir, "predictions-probs", by="run")
 
 
 def predictions_slim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test submission per run: post_id and predicted only."""
+    """Test submission per run: post_id and predicted only, written with one folder per run."""
     test = S.read_scores(spark, data_dir).where(F.col("split") == "test")
     out = S.with_predictions(test).select("run", "post_id", "predicted")
-    if out_dir:
-        write_per_run(out, out_dir)
-    return out
+    return written(out, out_dir, "predictions-slim", by="run")
 
 
 def full_predictions(docs: DataFrame, scores: DataFrame) -> DataFrame:
@@ -140,16 +138,9 @@ def full_predictions(docs: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def predictions_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluation output: dev documents plus each run's predicted class."""
+    """Evaluation output: dev documents plus each run's predicted class, one folder per run."""
     out = full_predictions(ingest_posts(spark, data_dir), S.read_scores(spark, data_dir))
-    if out_dir:
-        write_per_run(out, out_dir)
-    return out
-
-
-def write_per_run(df: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
-    """One output folder per run (``run=<name>``), no index column."""
-    df.repartition("run").write.mode("overwrite").partitionBy("run").format(fmt).save(out_dir)
+    return written(out, out_dir, "predictions-full", by="run")
 
 
 def run_metrics(rows: DataFrame, batch_size: int = 32) -> DataFrame:
@@ -169,16 +160,12 @@ def run_metrics(rows: DataFrame, batch_size: int = 32) -> DataFrame:
 def evaluate_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-run dev metrics and loss; prediction files for runs that ask for them.
 
-    When ``out_dir`` is given, the dev rows plus ``predicted`` of every run
-    whose valid config sets save_predictions are written under
-    ``out_dir/run=<name>``.
+    The dev rows plus ``predicted`` of every run whose valid config sets
+    save_predictions are written under ``run=<name>`` in ``out_dir``, or in a
+    new folder of the shared checkpoint folder.
     """
     rows = dev_eval(spark, data_dir)
-    if out_dir:
-        from sifter.sources.run_configs import read_runs
-        saving = read_runs(spark, data_dir, require_any=False).where("save_predictions") \
-            .select("run")
-        out = rows.join(F.broadcast(saving), "run", "left_semi").select(
-            "run", "post_id", "split", "label", "logits", "predicted")
-        write_per_run(out, out_dir)
+    saving = read_runs(spark, data_dir, require_any=False).where("save_predictions").select("run")
+    written(rows.join(saving, "run", "left_semi").select(
+        "run", "post_id", "split", "label", "logits", "predicted"), out_dir, "evaluated", by="run")
     return run_metrics(rows)

@@ -18,12 +18,11 @@ WITH latest AS (
             lambda k: coalesce(json_type(j, '$.' || k), 'NULL') IN ('NULL', 'BOOLEAN')))
         AND list_bool_and(list_transform(['ngram_range', 'hidden_dims'],
             lambda k: coalesce(json_type(j, '$.' || k), 'NULL') = 'NULL'
-                OR (json_type(j, '$.' || k) = 'ARRAY' AND json_array_length(j, '$.' || k) > 0
-                    AND list_bool_and(list_transform(json_extract(j, '$.' || k)::JSON[], lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))))))
+                OR (json_type(j, '$.' || k) = 'ARRAY'
+                    AND coalesce(list_bool_and(list_transform(json_extract(j, '$.' || k)::JSON[], lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true))))
         AND (coalesce(json_type(j, '$.unfreeze_layers'), 'NULL') = 'NULL'
              OR (json_type(j, '$.unfreeze_layers') = 'ARRAY'
                  AND coalesce(list_bool_and(list_transform((j->'unfreeze_layers')::JSON[], lambda x: json_type(x) = 'VARCHAR')), true)))
-        AND (coalesce(json_type(j, '$.ngram_range'), 'NULL') = 'NULL' OR json_array_length(j, '$.ngram_range') = 2)
         AS ok
     FROM j
 ), v AS (SELECT * FROM typed WHERE ok)
@@ -33,8 +32,8 @@ SELECT run,
        j->>'train_data' AS train_data, j->>'val_data' AS val_data, j->>'test_data' AS test_data,
        coalesce((j->>'max_features')::INT, 10000) AS max_features,
        coalesce((j->>'min_df')::INT, 5) AS min_df,
-       coalesce((j->>'$.ngram_range[0]')::INT, 1) AS ngram_lo,
-       coalesce((j->>'$.ngram_range[1]')::INT, 2) AS ngram_hi,
+       CASE WHEN json_type(j, '$.ngram_range') = 'ARRAY' THEN (j->>'$.ngram_range[0]')::INT ELSE 1 END AS ngram_lo,
+       CASE WHEN json_type(j, '$.ngram_range') = 'ARRAY' THEN (j->>'$.ngram_range[1]')::INT ELSE 2 END AS ngram_hi,
        coalesce(CASE WHEN json_type(j, '$.hidden_dims') = 'ARRAY' THEN (j->'hidden_dims')::INT[] END, [512]) AS hidden_dims,
        coalesce((j->>'dropout')::DOUBLE, 0.2) AS dropout,
        coalesce((j->>'simple')::BOOLEAN, false) AS simple,

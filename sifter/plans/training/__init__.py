@@ -20,6 +20,7 @@ from sifter.operators.metrics import class_counts
 from sifter.plans.corpus import ingest_posts
 from sifter.session import scratch_path
 from sifter.sources import post_vectors as PV
+from sifter.sources.tables import written
 
 DEFAULT_FEATURES = TF.TfidfParams(ngram_lo=1, ngram_hi=2, min_df=5, max_features=10000)
 SCORE_COLUMNS = ["post_id", "label", "logits", "p1", "predicted"]
@@ -152,9 +153,7 @@ def predict_test_posts(spark: SparkSession, data_dir: str, model_dir: str | None
     feats, head = load_tfidf_run(spark, model_dir)
     test = docs.where(F.col("split") == "test")
     out = head.transform(feats.vectors(test), keep=[]).select("post_id", "predicted")
-    if out_dir:
-        out.write.mode("overwrite").parquet(out_dir)
-    return out
+    return written(out, out_dir, "test-predictions")
 
 
 def head_config_of(run: dict, phase: str = "train") -> HeadConfig:

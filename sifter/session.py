@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "sifter",
     if master and master.startswith("local"):
         # Local mode runs the tasks inside the driver JVM, whose default
         # 1 GB heap cannot hold a head's per-task weight updates.
-        conf["spark.driver.memory"] = "16g"
+        conf["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -50,8 +51,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the checkpoint folder of the Spark context, as the cluster sets it
-    through ``spark.checkpoint.dir``. Only when none is set (local runs and
-    tests) is a fresh folder under the system temp directory registered.
+    through ``spark.checkpoint.dir``. Without one, a local session gets a fresh
+    folder under the system temp directory; on a cluster that is an error, as
+    executors could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = sc.getConf().get("spark.checkpoint.dir")
     if not conf_dir:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
         conf_dir = tempfile.mkdtemp(prefix="sifter-ckpt-")
     sc.setCheckpointDir(conf_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.text import is_blank
+from sifter.sources.tables import written
 
 LABELLED_SPLITS = ("train", "dev")
 DOC_COLUMNS = ["split", "post_id", "shard", "line_no", "text", "label", "lang",
@@ -72,11 +73,12 @@ def quarantine(posts: DataFrame) -> DataFrame:
             .dropDuplicates(LINE_KEY))
 
 
-def write_ingest(posts: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_ingest(posts: DataFrame, clean_path: str | None = None,
+                 quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the clean table partitioned by split and the quarantine table.
 
-    Both are overwritten, so a rerun on the same input writes the same rows.
+    Returns both as read back. Paths must not exist yet; without one, the table
+    gets a new folder in the shared checkpoint folder.
     """
-    (clean_documents(posts).repartition("split", "post_id")
-     .write.mode("overwrite").partitionBy("split").parquet(clean_path))
-    quarantine(posts).write.mode("overwrite").parquet(quarantine_path)
+    return (written(clean_documents(posts), clean_path, "clean-posts", by="split"),
+            written(quarantine(posts), quarantine_path, "quarantine"))
