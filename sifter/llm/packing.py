@@ -9,6 +9,7 @@ fewer tasks, until one task's worth of windows is left.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -61,6 +62,12 @@ class KnownWords(dict):
         return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
 
 
+@functools.cache
+def known_words(tokenizer_file: str) -> KnownWords:
+    """The words of this Python process, which serves many tasks one after another."""
+    return KnownWords(tokenizer_file)
+
+
 class OpenWindows:
     """A bounded set of windows being filled. Pieces are tuples; a window lists them with offsets."""
 
@@ -123,7 +130,7 @@ def _place(docs: DataFrame, tokenizer_file: str, capacity: int, open_windows: in
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        known, bins = KnownWords(tokenizer_file), OpenWindows(capacity, open_windows)
+        known, bins = known_words(tokenizer_file), OpenWindows(capacity, open_windows)
 
         def windows():
             for batch in batches:
