@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sifter.operators.ordering import line_order_key, with_running
+from sifter.operators.ordering import with_running
 
 
 def assign_batches(docs: DataFrame, batch_size: int = 32, group: list[str] = ["split"]) -> DataFrame:
     """Add batch_id and pos (0-based within the batch) in (shard, line_no) order."""
-    ranked = with_running(docs, group, ["shard", "line_no"], line_order_key(), position="_r")
+    ranked = with_running(docs, group, ["shard", "line_no"], position="_r")
     return (ranked.withColumn("batch_id", F.floor(F.col("_r") / batch_size).cast("long"))
             .withColumn("pos", (F.col("_r") % batch_size).cast("int")).drop("_r"))
 
@@ -32,7 +32,7 @@ def shuffled_batches(docs: DataFrame, seed: int = 42, epochs: int = 3,
     """One row per (epoch, post_id): batch_id and pos in a seeded order per epoch."""
     per_epoch = docs.select("post_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     keyed = per_epoch.withColumn("_h", shuffle_key(seed, F.col("epoch")))
-    ranked = with_running(keyed, ["epoch"], ["_h", "post_id"], F.col("_h"), position="_r")
+    ranked = with_running(keyed, ["epoch"], ["_h", "post_id"], position="_r")
     return ranked.select(
         "epoch", "post_id", F.floor(F.col("_r") / batch_size).cast("long").alias("batch_id"),
         (F.col("_r") % batch_size).cast("int").alias("pos"))

@@ -2,7 +2,7 @@
 
 Every metric is a grouped aggregation with map-side partial aggregation;
 none collects rows to the driver. Rank-based metrics (ROC) use the
-bucketed running sums of :mod:`sifter.operators.ordering`, so one run's rows
+range-wise running sums of :mod:`sifter.operators.ordering`, so one run's rows
 are never ordered in a single task.
 """
 
@@ -61,7 +61,7 @@ def score_levels(rows: DataFrame, group: list[str], score: str = "p1") -> DataFr
     levels = rows.groupBy(*group, score).agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"))
-    return with_running(levels, group, [score], F.col(score),
+    return with_running(levels, group, [score],
                         values={"pos_below": F.col("pos"), "neg_below": F.col("neg")},
                         position=None)
 

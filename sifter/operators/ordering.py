@@ -2,11 +2,9 @@
 
 A window ordered over a whole group (``row_number() over (partition by split
 order by ...)``) runs each group in one task, and one split may hold most
-of the data. Here every group is first cut into about ``buckets`` ranges of
-equal size using approximate quantiles of a numeric ``bucket_key`` that is
-non-decreasing in the order. Each range is ranked on its own, and the
-counts (or sums) of the ranges before it are added as an offset. The result
-is exact whatever the quantiles are; they only balance the work.
+of the data. Here the rows are range-partitioned once by group and order and
+stored with the number of their range. Each range is then ranked on its own,
+and the counts (or sums) of the group's earlier ranges are added.
 """
 
 from __future__ import annotations
@@ -14,63 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def default_buckets(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _bucketed(df: DataFrame, group: list[str], bucket_key: Column, buckets: int) -> DataFrame:
-    keyed = df.withColumn("_bk", bucket_key.cast("double"))
-    if buckets <= 1:
-        return keyed.withColumn("_bucket", F.lit(0))
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.groupBy(*group).agg(
-        F.percentile_approx("_bk", qs, 10 * buckets).alias("_bounds"))
-    # The bounds table has one row per group and at most `buckets` numbers.
-    out = keyed.join(F.broadcast(bounds), group, "left")
-    return out.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_bk")))).drop("_bounds")
+from sifter.sources.tables import written
 
 
 def with_running(df: DataFrame, group: list[str], order: list[str | Column],
-                 bucket_key: Column, values: dict[str, Column] | None = None,
-                 position: str | None = "pos", buckets: int | None = None) -> DataFrame:
+                 values: dict[str, Column] | None = None,
+                 position: str | None = "pos") -> DataFrame:
     """Add a 0-based ``position`` within ``group`` in ``order`` and, for each
     entry of ``values``, the exclusive running sum of that value.
 
     ``order`` must be a total order within each group (add a unique tie
-    breaker); ``bucket_key`` must be non-decreasing along it.
+    breaker). Groups are not null.
     """
     values = dict(values or {})
-    single = not group
-    if single:
-        df, group = df.withColumn("_g", F.lit(0)), ["_g"]
     if position:
         values[position] = F.lit(1).cast("long")
-    buckets = buckets or default_buckets(df)
-    b = _bucketed(df, group, bucket_key, buckets)
-    for name, expr in values.items():
-        b = b.withColumn(f"_v_{name}", expr)
-    part = [*group, "_bucket"]
-    totals = b.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    valued = df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
+    ranges = written(valued.repartitionByRange(*group, *order)
+                     .withColumn("_range", F.spark_partition_id()), None, "ordered")
+    part = [*group, "_range"]
+    totals = ranges.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    # One row per group and range that the group reaches into.
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, *[
         F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = b.select("*", *[
+    ranked = ranges.select("*", *[
         F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)).alias(f"_i_{n}") for n in values])
-    # The offsets table holds one row per (group, bucket).
-    out = ranked.join(F.broadcast(offsets), part, "left")
-    for n in values:
-        out = out.withColumn(n, F.col(f"_o_{n}") + F.col(f"_i_{n}"))
-    drop = ["_bk", "_bucket"] + [f"_{p}_{n}" for n in values for p in ("v", "o", "i")]
-    if single:
-        drop.append("_g")
-    return out.drop(*drop)
-
-
-def line_order_key(shard: str = "shard", line_no: str = "line_no") -> Column:
-    """A double non-decreasing in (shard, line_no), for bucketing file order."""
-    return F.col(shard).cast("double") * F.lit(4294967296.0) + F.col(line_no).cast("double")
+    kept = [c for c in df.columns if c not in values]
+    return ranked.join(offsets, part).select(
+        *kept, *[(F.col(f"_o_{n}") + F.col(f"_i_{n}")).alias(n) for n in values])

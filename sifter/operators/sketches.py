@@ -75,7 +75,7 @@ def score_histogram_auc(rows: DataFrame, group: list[str], resolution: float = 1
     b = F.rint(d / resolution)
     cells = rows.groupBy(*group, b.alias("bin")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    lv = with_running(cells, group, ["bin"], F.col("bin"),
+    lv = with_running(cells, group, ["bin"],
                       values={"neg_below": F.col("neg")}, position=None)
     agg = lv.groupBy(*group).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),

@@ -78,13 +78,6 @@ def term_stats(counts: DataFrame) -> DataFrame:
                                       F.sum("tf").alias("cf"))
 
 
-def term_order_key(term: str = "term") -> Column:
-    """A double that never decreases in Spark's (UTF-8 byte) order of strings:
-    the first seven bytes of the term read as a big-endian number."""
-    head = F.rpad(F.substring(F.hex(F.col(term)), 1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
-
-
 def select_vocabulary(stats: DataFrame, min_df: int, max_features: int | None) -> DataFrame:
     """Frequent-enough terms, capped by corpus frequency, with their index.
 
@@ -95,7 +88,7 @@ def select_vocabulary(stats: DataFrame, min_df: int, max_features: int | None) -
     kept = stats.where(F.col("df") >= min_df)
     if max_features is None:
         from sifter.operators.ordering import with_running
-        return with_running(kept, [], ["term"], term_order_key(), position="_idx") \
+        return with_running(kept, [], ["term"], position="_idx") \
             .withColumn("idx", F.col("_idx").cast("int")).drop("_idx")
     kept = kept.orderBy(F.desc("cf"), F.asc("term")).limit(max_features)
     return kept.withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.scores import softmax
+from sifter.functions.text import tokens
 from sifter.operators import metrics as M
 from sifter.operators.ordering import with_running
 from sifter.plans.corpus import ingest_posts
@@ -39,8 +40,7 @@ def example_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_losses(rows: DataFrame, batch_size: int = 32) -> DataFrame:
     """Per run: rows in post_id order cut into batches; mean of batch means
     (as a training loop reports it) beside the plain example mean."""
-    pos = with_running(rows.select("run", "post_id", "loss"), RUN, ["post_id"],
-                       F.col("post_id"), position="pos")
+    pos = with_running(rows.select("run", "post_id", "loss"), RUN, ["post_id"])
     per_batch = pos.groupBy("run", F.floor(F.col("pos") / batch_size).alias("batch_id")).agg(
         F.avg("loss").alias("m"), F.count(F.lit(1)).alias("n"), F.sum("loss").alias("s"))
     return per_batch.groupBy("run").agg(
@@ -169,3 +169,74 @@ def evaluate_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     written(rows.join(saving, "run", "left_semi").select(
         "run", "post_id", "split", "label", "logits", "predicted"), out_dir, "evaluated", by="run")
     return run_metrics(rows)
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """McNemar's statistic and both class-1 F1 for every two runs, over the dev posts both scored.
+
+    Posts with the same outcome in every run are counted together first, so
+    pairs of runs are formed per distinct outcome pattern, not per post.
+    """
+    outcome = F.struct("run", "label", "predicted")
+    patterns = dev_eval(spark, data_dir).groupBy("post_id").agg(
+        F.sort_array(F.collect_list(outcome)).alias("runs")).groupBy("runs").agg(F.count(F.lit(1)).alias("posts"))
+    pairs = patterns.select("posts", "runs", F.explode("runs").alias("a")) \
+        .select("posts", "a", F.explode("runs").alias("b")).where("a.run < b.run")
+    right_a, right_b = F.expr("a.label = a.predicted"), F.expr("b.label = b.predicted")
+
+    def posts(condition) -> F.Column:
+        return F.sum(F.when(condition, F.col("posts")).otherwise(0))
+
+    def f1(side: str) -> F.Column:
+        hits = 2 * posts(F.expr(f"{side}.label = 1 AND {side}.predicted = 1"))
+        return M.safe_ratio(hits, hits + posts(F.expr(f"{side}.label != {side}.predicted")))
+
+    only_a, only_b = F.col("only_a"), F.col("only_b")
+    return pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        F.sum("posts").alias("n"), posts(right_a & ~right_b).alias("only_a"),
+        posts(~right_a & right_b).alias("only_b"), f1("a").alias("f1_a"), f1("b").alias("f1_b")) \
+        .withColumn("statistic", F.when(only_a + only_b > 0, (only_a - only_b) ** 2 / (only_a + only_b)))
+
+
+def best_thresholds(rows: DataFrame) -> DataFrame:
+    """Per run the p1 threshold with the highest class-1 F1 (the largest on ties) and that F1.
+
+    Every distinct p1 is tried. A run without a positive row gets 0.5 and no F1.
+    """
+    total = Window.partitionBy("run")
+    levels = M.score_levels(rows, RUN).select(
+        "run", "p1", (F.sum("pos").over(total) - F.col("pos_below")).alias("tp"),
+        (F.sum("neg").over(total) - F.col("neg_below")).alias("fp"), F.sum("pos").over(total).alias("positives"))
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("positives"))
+    best = levels.groupBy("run").agg(F.max(F.when(F.col("positives") > 0, F.struct(f1.alias("f1"), "p1"))).alias("best"))
+    return best.select("run", F.coalesce("best.p1", F.lit(0.5)).alias("threshold"), F.col("best.f1").alias("dev_f1"))
+
+
+def tuned_test_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test predictions of each run at its best dev threshold.
+
+    The files, one folder per run, hold post_id and predicted only.
+    """
+    tuned = best_thresholds(dev_eval(spark, data_dir))
+    test = S.with_predictions(S.read_scores(spark, data_dir).where(F.col("split") == "test"))
+    threshold = F.coalesce("threshold", F.lit(0.5))
+    out = written(test.join(tuned, "run", "left").select(
+        "run", "post_id", threshold.alias("threshold"), "dev_f1", "p1",
+        (F.col("p1") >= threshold).cast("int").alias("predicted")), None, "tuned-predictions")
+    written(out.select("run", "post_id", "predicted"), out_dir, "tuned-submission", by="run")
+    return out
+
+
+def term_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and term: its dev documents by label and predicted class, and their error rate."""
+    docs = full_predictions(ingest_posts(spark, data_dir), S.read_scores(spark, data_dir))
+    # A document's terms are split once for all runs that scored it.
+    scored = docs.groupBy("post_id").agg(F.first("text").alias("text"), F.first("label").alias("label"),
+                                         F.collect_list(F.struct("run", "predicted")).alias("runs"))
+    found = scored.select("label", "runs", F.explode(F.array_distinct(tokens("text"))).alias("term")) \
+        .select("label", "term", F.inline("runs"))
+    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+    counts = found.groupBy("run", "term").agg(*[
+        F.count_if((F.col("label") == label) & (F.col("predicted") == predicted)).alias(name)
+        for name, (label, predicted) in cells.items()])
+    return counts.withColumn("error_rate", F.expr("(fp + fn) / (tp + fp + fn + tn)"))

@@ -135,8 +135,7 @@ def test_with_running_positions_are_exact(spark):
     keys = rng.integers(0, 50, size=500)
     df = spark.createDataFrame([(int(i), "a" if i % 3 else "b", int(k)) for i, k in enumerate(keys)],
                                "id long, g string, k long")
-    out = with_running(df, ["g"], ["k", "id"], F.col("k"), values={"ksum": F.col("k")},
-                       position="pos", buckets=7).collect()
+    out = with_running(df, ["g"], ["k", "id"], values={"ksum": F.col("k")}).collect()
     for g in ("a", "b"):
         mine = sorted((r for r in out if r.g == g), key=lambda r: (r.k, r.id))
         run = 0
@@ -145,6 +144,13 @@ def test_with_running_positions_are_exact(spark):
             run += r.k
 
 
+def test_file_order_holds_for_line_numbers_above_32_bits(spark):
+    docs = spark.createDataFrame([("train", 0, 2**33, 1), ("train", 1, 1, 2), ("train", 1, 2**34, 3), ("train", 2, 5, 4)],
+                                 "split string, shard int, line_no long, post_id long")
+    got = B.assign_batches(docs, batch_size=2).orderBy("post_id").collect()
+    assert [(r.batch_id, r.pos) for r in got] == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_batches_and_padding(spark):
     docs = spark.createDataFrame([("train", s, n, n) for s in (0, 1) for n in range(1, 8)],
                                  "split string, shard int, line_no long, post_id long")
