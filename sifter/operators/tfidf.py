@@ -156,11 +156,11 @@ class TfidfModel:
                 .where(F.col("weight") > 0).select(*key, "idx", "weight"))
 
     def save(self, path: str) -> None:
-        self.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        self.vocabulary.write.parquet(os.path.join(path, "vocabulary"))
         meta = {"params": asdict(self.params), "n_docs": self.n_docs, "size": self._size}
         spark = self.vocabulary.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta string") \
-            .coalesce(1).write.mode("overwrite").text(os.path.join(path, "meta"))
+            .coalesce(1).write.text(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TfidfModel":

@@ -2,44 +2,102 @@
 
 Every job reads the raw tables, builds its features with Spark, trains with
 :func:`sifter.operators.heads.train_head` (one Spark job per epoch) and
-scores with the trained model on Spark.
+scores with the trained model on Spark. Feature vectors are stored once per
+feature setting; all runs with that setting train on and score the same table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+from pyspark import RDD, inheritable_thread_target
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators import tfidf as TF
-from sifter.operators.heads import HeadConfig, HeadModel, TrainResult, train_head
+from sifter.operators.heads import HeadConfig, HeadModel, TrainResult, pack_shares, train_head
 from sifter.operators.metrics import class_counts
 from sifter.plans.corpus import ingest_posts
+from sifter.plans.runs import best_epoch
 from sifter.session import scratch_path
 from sifter.sources import post_vectors as PV
+from sifter.sources.run_configs import assert_trainable, read_runs
 from sifter.sources.tables import written
 
 DEFAULT_FEATURES = TF.TfidfParams(ngram_lo=1, ngram_hi=2, min_df=5, max_features=10000)
 SCORE_COLUMNS = ["post_id", "label", "logits", "p1", "predicted"]
+PARALLEL_RUNS = 4
+LOG_SCHEMA = "run string, phase string, epoch int, train_loss double, val_loss double"
+
+
+class FeatureTable:
+    """Stored feature vectors of labelled documents, and their rows packed for training."""
+
+    def __init__(self, vectors: DataFrame, width: int, sparse: bool, model: TF.TfidfModel | None = None):
+        self.vectors, self.width, self.sparse, self.model = vectors, width, sparse, model
+        self._shares: dict[tuple, RDD] = {}
+
+    @classmethod
+    def tfidf(cls, docs: DataFrame, params: TF.TfidfParams, fit_splits: tuple[str, ...]) -> FeatureTable:
+        """TF-IDF fitted on the documents of ``fit_splits``, vectors of all ``docs``."""
+        model = TF.TfidfFeaturizer(params).fit(docs.where(F.col("split").isin(*fit_splits)))
+        return cls(written(model.vectors(docs, keep=["label"]), None, "vectors"), model.size, True, model)
+
+    def of(self, *splits: str) -> DataFrame:
+        return self.vectors.where(F.col("split").isin(*splits))
+
+    def shares(self, replicas: int, *splits: str) -> RDD:
+        key = (replicas, *splits)
+        if key not in self._shares:
+            self._shares[key] = pack_shares(self.of(*splits), replicas, self.sparse)
+        return self._shares[key]
 
 
 @dataclass
-class TfidfRun:
-    """A fitted feature model, the trained head and its training outcome."""
-    features: TF.TfidfModel
+class TrainedRun:
+    """The feature table a head was trained on, and the training outcome."""
+    table: FeatureTable
     result: TrainResult
 
-    def score_docs(self, docs: DataFrame) -> DataFrame:
-        vec = self.features.vectors(docs, keep=["label"])
-        return self.result.model.transform(vec, keep=["label"])
+    @property
+    def features(self) -> TF.TfidfModel:
+        return self.table.model
 
-    def save(self, path: str) -> None:
-        spark = self.features.vocabulary.sparkSession
-        self.features.save(os.path.join(path, "features"))
-        self.result.model.save(spark, os.path.join(path, "head"))
+    def scores(self, *splits: str) -> DataFrame:
+        return self.result.model.transform(self.table.of(*splits), keep=["label"]).select(*SCORE_COLUMNS)
+
+
+def _save_log(spark: SparkSession, result: TrainResult, path: str, run: str, phase: str) -> None:
+    log = [(run, phase, e["epoch"], e["train_loss"], e["val_loss"]) for e in result.log]
+    spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(path, "log"))
+
+
+def train_on(table: FeatureTable, cfg: HeadConfig, path: str, run: str, phase: str = "train",
+             train_splits: tuple[str, ...] = ("train",), initial: HeadModel | None = None) -> TrainedRun:
+    """Train a head, monitoring dev if the config says so.
+
+    Below ``path``, a new folder, are written: ``features`` (vocabulary and
+    idf, for TF-IDF), ``head`` (the model of each improving epoch; without
+    monitoring the last) and ``log`` (losses by epoch).
+    """
+    spark = table.vectors.sparkSession
+    if table.model:
+        table.model.save(os.path.join(path, "features"))
+    head = os.path.join(path, "head")
+    result = train_head(table.shares(cfg.replicas, *train_splits),
+                        table.shares(cfg.replicas, "dev") if cfg.monitor else None, table.width, cfg, table.sparse,
+                        save_best=lambda model, epoch: model.save(spark, head, epoch), initial=initial)
+    if not cfg.monitor or result.best_epoch is None:
+        result.model.save(spark, head, result.epochs_run)
+    _save_log(spark, result, path, run, phase)
+    return TrainedRun(table, result)
 
 
 def load_tfidf_run(spark: SparkSession, path: str) -> tuple[TF.TfidfModel, HeadModel]:
@@ -51,90 +109,66 @@ def load_tfidf_run(spark: SparkSession, path: str) -> tuple[TF.TfidfModel, HeadM
     return feats, head
 
 
-def fit_tfidf_head(docs: DataFrame, params: TF.TfidfParams, cfg: HeadConfig,
-                   fit_splits=("train",), train_splits=("train",), dev_split: str | None = "dev",
-                   save_dir: str | None = None,
-                   fitted: dict | None = None) -> TfidfRun:
-    """Fit features on ``fit_splits`` and a head on ``train_splits``, monitoring dev.
-
-    ``fitted`` maps (params, fit_splits) to feature models already fitted on
-    the same documents; runs that share a feature setting then reuse one
-    vocabulary and idf instead of counting the corpus again.
-    """
-    key = (params, tuple(fit_splits))
-    feats = fitted.get(key) if fitted is not None else None
-    if feats is None:
-        fit = docs.where(F.col("split").isin(*fit_splits))
-        feats = TF.TfidfFeaturizer(params).fit(fit)
-        if fitted is not None:
-            fitted[key] = feats
-    train = feats.vectors(docs.where(F.col("split").isin(*train_splits)), keep=["label"])
-    dev = feats.vectors(docs.where(F.col("split") == dev_split), keep=["label"]) \
-        if dev_split else None
-
-    def save_best(model: HeadModel, epoch: int) -> None:
-        if save_dir:
-            model.save(docs.sparkSession, os.path.join(save_dir, "head"))
-
-    if save_dir:
-        feats.save(os.path.join(save_dir, "features"))
-    result = train_head(train, dev, feats.size, cfg, sparse=True, save_best=save_best)
-    if save_dir and (dev is None or not cfg.monitor):
-        result.model.save(docs.sparkSession, os.path.join(save_dir, "head"))
-    return TfidfRun(feats, result)
+def fit_logistic(table: FeatureTable, penalty: float = 0.01, iterations: int = 100) -> TrainResult:
+    """Linear head with two logits: the minimum of the summed cross-entropy plus an L2 penalty on the weights."""
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", "values")
+    rows = written(table.of("train").select(F.col("label").cast("double").alias("label"), vector.alias("features")),
+                   None, "logistic-rows",
+                   schema=T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())]))
+    fitted = LogisticRegression(family="multinomial", regParam=penalty / max(rows.count(), 1), standardization=False,
+                                maxIter=iterations).fit(rows)
+    params = [fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray().astype(np.float32)]
+    log = [{"epoch": i, "train_loss": float(loss), "val_loss": None}
+           for i, loss in enumerate(fitted.summary.objectiveHistory)]
+    cfg = HeadConfig(simple=True, dropout=0.0, weight_decay=penalty, epochs=iterations, monitor=False)
+    return TrainResult(HeadModel(params, True, table.width, cfg), log, None, None, None, fitted.summary.totalIterations)
 
 
-def _dev_scores(run: TfidfRun, docs: DataFrame) -> DataFrame:
-    return run.score_docs(docs.where(F.col("split") == "dev")).select(*SCORE_COLUMNS)
+def _labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean train and dev documents, stored once for a job."""
+    docs = ingest_posts(spark, data_dir).where(F.col("split").isin("train", "dev"))
+    return written(docs.select("split", "post_id", "text", "label"), None, "labelled-posts")
 
 
-def linear_config(n_train: int, penalty: float = 0.01) -> HeadConfig:
-    """Linear head: the L2 penalty is on the summed loss, so on the batch-mean
-    gradient it weighs penalty / n_train; early stopping keeps the best epoch."""
-    return HeadConfig(simple=True, dropout=0.0, weight_decay=penalty / max(n_train, 1),
-                      learning_rate=0.01, epochs=50, patience=5)
+def fit_linear(spark: SparkSession, data_dir: str, path: str | None = None) -> TrainedRun:
+    """Linear head on default TF-IDF, saved with its features and log below ``path``."""
+    path = path or scratch_path(spark, "linear")
+    table = FeatureTable.tfidf(_labelled_docs(spark, data_dir), DEFAULT_FEATURES, ("train",))
+    result = fit_logistic(table)
+    table.model.save(os.path.join(path, "features"))
+    result.model.save(spark, os.path.join(path, "head"))
+    _save_log(spark, result, path, "linear", "train")
+    return TrainedRun(table, result)
 
 
 def train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear head (two affine logits, L2 0.01) on default TF-IDF; dev scores."""
-    docs = ingest_posts(spark, data_dir)
-    n_train = docs.where(F.col("split") == "train").count()
-    return _dev_scores(fit_tfidf_head(docs, DEFAULT_FEATURES, linear_config(n_train)), docs)
+    """Dev scores of the linear head on default TF-IDF."""
+    return fit_linear(spark, data_dir).scores("dev")
 
 
 def train_mlp(spark: SparkSession, data_dir: str, save_dir: str | None = None) -> DataFrame:
     """ReLU head [512] with dropout 0.2, early stopping on dev; dev scores of the best epoch."""
-    docs = ingest_posts(spark, data_dir)
-    cfg = HeadConfig(hidden_dims=[512], dropout=0.2, weight_decay=0.01, learning_rate=1e-3,
-                     epochs=50, patience=5)
-    save_dir = save_dir or scratch_path(spark, "mlp")
-    return _dev_scores(fit_tfidf_head(docs, DEFAULT_FEATURES, cfg, save_dir=save_dir), docs)
+    table = FeatureTable.tfidf(_labelled_docs(spark, data_dir), DEFAULT_FEATURES, ("train",))
+    cfg = HeadConfig(hidden_dims=[512], dropout=0.2, weight_decay=0.01, learning_rate=1e-3, epochs=50, patience=5)
+    return train_on(table, cfg, save_dir or scratch_path(spark, "mlp"), "mlp").scores("dev")
 
 
-def encoder_head_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and dev documents that have a usable stored vector."""
+def encoder_table(spark: SparkSession, data_dir: str) -> FeatureTable:
+    """Stored encoder vectors of the train and dev documents that have a usable one."""
     docs = ingest_posts(spark, data_dir).where(F.col("split").isin("train", "dev")) \
         .select("split", "post_id", "label")
-    withv = docs.join(PV.read_current(spark, data_dir).select("post_id", "vector"), "post_id")
-    return withv.where(F.col("split") == "train"), withv.where(F.col("split") == "dev")
+    found = docs.join(PV.read_current(spark, data_dir).select("post_id", "vector"), "post_id")
+    return FeatureTable(written(found, None, "labelled-vectors"), PV.WIDTH, False)
 
 
 def train_encoder_head(spark: SparkSession, data_dir: str, simple: bool = False,
                        save_dir: str | None = None) -> DataFrame:
     """Head on frozen encoder vectors, early stopping on dev; dev p1 and prediction."""
-    train, dev = encoder_head_data(spark, data_dir)
     cfg = HeadConfig(hidden_dims=[512], simple=simple, dropout=0.2, weight_decay=0.01,
-                     learning_rate=1e-3, epochs=50, patience=5)
-    save_dir = save_dir or scratch_path(spark, "encoder-head")
-
-    def save_best(model: HeadModel, epoch: int) -> None:
-        model.save(spark, save_dir)
-
-    width = PV.WIDTH
-    result = train_head(train, dev, width, cfg, sparse=False, save_best=save_best)
-    scored = result.model.transform(dev, keep=["label"])
-    return scored.select("post_id", "label", "p1",
-                         (F.col("p1") > 0.5).cast("int").alias("predicted"))
+                     learning_rate=1e-3, epochs=50, patience=5, decoupled_decay=True)
+    path = save_dir or scratch_path(spark, "encoder-head")
+    return train_on(encoder_table(spark, data_dir), cfg, path, "encoder-head").scores("dev").select(
+        "post_id", "label", "p1", (F.col("p1") > 0.5).cast("int").alias("predicted"))
 
 
 def predict_test_posts(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -145,93 +179,87 @@ def predict_test_posts(spark: SparkSession, data_dir: str, model_dir: str | None
     and saved first; the saved form is then loaded, checked against its
     vocabulary width and applied.
     """
-    docs = ingest_posts(spark, data_dir)
     if model_dir is None:
         model_dir = scratch_path(spark, "tfidf-linear")
-        cfg = linear_config(docs.where(F.col("split") == "train").count())
-        fit_tfidf_head(docs, DEFAULT_FEATURES, cfg).save(model_dir)
+        fit_linear(spark, data_dir, model_dir)
     feats, head = load_tfidf_run(spark, model_dir)
-    test = docs.where(F.col("split") == "test")
+    test = ingest_posts(spark, data_dir).where(F.col("split") == "test")
     out = head.transform(feats.vectors(test), keep=[]).select("post_id", "predicted")
     return written(out, out_dir, "test-predictions")
 
 
 def head_config_of(run: dict, phase: str = "train") -> HeadConfig:
-    final = phase == "combined"
+    """Head settings of a run; an encoder run's head learns at ``lr_classifier`` with AdamW."""
+    encoder, second = run["kind"] == "encoder", phase == "combined"
     return HeadConfig(
-        hidden_dims=list(run["hidden_dims"] or [512]), simple=bool(run["simple"]),
-        dropout=float(run["dropout"]), learning_rate=float(run["learning_rate"]),
+        hidden_dims=list(run["hidden_dims"] or [512]), simple=bool(run["simple"]), dropout=float(run["dropout"]),
+        learning_rate=float(run["lr_classifier" if encoder else "learning_rate"]),
         weight_decay=float(run["weight_decay"]), batch_size=int(run["batch_size"]),
-        epochs=int(run["final_epochs"] if final else run["epochs"]),
-        patience=int(run["final_patience"] if final else run["patience"]))
+        epochs=int(run["final_epochs" if second else "epochs"]),
+        patience=int(run["final_patience" if second else "patience"]), decoupled_decay=encoder)
 
 
-def features_of(run: dict) -> TF.TfidfParams:
-    return TF.TfidfParams(int(run["ngram_lo"]), int(run["ngram_hi"]), int(run["min_df"]),
-                          int(run["max_features"]))
+def features_of(run: dict) -> tuple[TF.TfidfParams, tuple[str, ...]]:
+    """A TF-IDF run's feature setting and the splits that its features are fitted on."""
+    params = TF.TfidfParams(int(run["ngram_lo"]), int(run["ngram_hi"]), int(run["min_df"]), int(run["max_features"]))
+    return params, ("train", "dev") if run["train_and_val"] else ("train",)
 
 
-RUN_RESULT = T.StructType([
-    T.StructField("run", T.StringType()), T.StructField("epochs_run", T.IntegerType()),
-    T.StructField("best_epoch", T.IntegerType()), T.StructField("best_val_loss", T.DoubleType()),
-    T.StructField("stop_epoch", T.IntegerType()), T.StructField("dev_f1_1", T.DoubleType()),
-])
-LOG_SCHEMA = "run string, phase string, epoch int, train_loss double, val_loss double"
+def _valid_runs(spark: SparkSession, data_dir: str, kind: str | None = None) -> list[dict]:
+    """The valid run configs (one small row each), checked before any run starts."""
+    runs = read_runs(spark, data_dir, require_any=kind == "tfidf")
+    if kind:
+        runs = runs.where(F.col("kind") == kind)
+    assert_trainable(runs.where(F.col("kind") == "tfidf"))
+    return [r.asDict() for r in runs.orderBy("run").collect()]
+
+
+def _each_run(spark: SparkSession, data_dir: str, runs: list[dict], job: Callable[[dict, FeatureTable], list]) -> list:
+    """The rows that ``job`` returns for each run, runs with one feature setting after another.
+
+    A few runs train at a time: while the driver averages one run's weights,
+    the executors work on another's.
+    """
+    by_features: dict = {}
+    for run in runs:
+        by_features.setdefault(features_of(run) if run["kind"] == "tfidf" else None, []).append(run)
+    docs = _labelled_docs(spark, data_dir) if any(by_features) else None
+    rows = []
+    for setting, alike in by_features.items():
+        table = FeatureTable.tfidf(docs, *setting) if setting else encoder_table(spark, data_dir)
+        for splits in (("train",), ("dev",), ("train", "dev")):
+            table.shares(HeadConfig.replicas, *splits)
+        with ThreadPool(min(PARALLEL_RUNS, len(alike))) as pool:
+            for found in pool.imap(inheritable_thread_target(spark)(lambda run: job(run, table)), alike):
+                rows += found
+    return sorted(rows, key=lambda r: r[0])
+
 
+def _dev_report(trained: TrainedRun) -> tuple[float, float, float, float]:
+    """Class-1 precision and recall, class-0 and class-1 F1 on dev."""
+    found = {r["class"]: r for r in class_counts(trained.scores("dev"), []).collect()}
+    return found[1].precision, found[1].recall, found[0].f1, found[1].f1
 
-def _f1_1(scored: DataFrame) -> float:
-    m = class_counts(scored.where(F.col("label").isin(0, 1)), []).where(F.col("class") == 1)
-    row = m.select("f1").first()
-    return float(row[0]) if row else 0.0
+
+def _outcome(result: TrainResult) -> tuple:
+    return result.epochs_run, result.best_epoch, result.best_val_loss, result.stop_epoch
 
 
 def train_tfidf_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train every valid TF-IDF run config; one summary row per run.
 
-    All runs are validated before any starts. Each run's vocabulary, idf
-    and best head are saved under ``out_dir/<run>``, and the per-epoch log
-    is written to ``out_dir/_train_log``.
+    All runs are validated before any starts. Each run's vocabulary, idf,
+    best head and training log are saved under ``out_dir/<run>``.
     """
-    from sifter.sources.run_configs import assert_trainable, read_runs
-    runs_df = read_runs(spark, data_dir).where(F.col("kind") == "tfidf")
-    assert_trainable(runs_df)
-    # One row per configured run: the sweep loops over the run list.
-    runs = [r.asDict() for r in runs_df.orderBy("run").collect()]
     out_dir = out_dir or scratch_path(spark, "tfidf-runs")
-    docs = ingest_posts(spark, data_dir)
-    summary, logs, fitted = [], [], {}
-    for run in runs:
-        fit_splits = ("train", "dev") if run["train_and_val"] else ("train",)
-        trained = fit_tfidf_head(docs, features_of(run), head_config_of(run), fit_splits=fit_splits,
-                                 save_dir=os.path.join(out_dir, run["run"]), fitted=fitted)
-        res = trained.result
-        f1 = _f1_1(trained.score_docs(docs.where(F.col("split") == "dev")))
-        summary.append((run["run"], res.epochs_run, res.best_epoch, res.best_val_loss,
-                        res.stop_epoch, f1))
-        logs += [(run["run"], "train", e["epoch"], e["train_loss"], e["val_loss"]) for e in res.log]
-    spark.createDataFrame(logs, LOG_SCHEMA).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "_train_log"))
-    return spark.createDataFrame(summary, RUN_RESULT)
-
-
-PHASE_RESULT = T.StructType([
-    T.StructField("run", T.StringType()), T.StructField("phase", T.StringType()),
-    T.StructField("epochs_run", T.IntegerType()), T.StructField("best_epoch", T.IntegerType()),
-    T.StructField("best_val_loss", T.DoubleType()), T.StructField("stop_epoch", T.IntegerType()),
-    T.StructField("dev_f1_1", T.DoubleType()), T.StructField("model_path", T.StringType()),
-])
 
+    def job(run: dict, table: FeatureTable) -> list:
+        trained = train_on(table, head_config_of(run), os.path.join(out_dir, run["run"]), run["run"])
+        return [(run["run"], *_outcome(trained.result), _dev_report(trained)[3])]
 
-def _valid_runs(spark: SparkSession, data_dir: str, kind: str | None = None) -> list[dict]:
-    """The valid run configs (one small row each), checked before any run starts."""
-    from sifter.sources.run_configs import assert_trainable, read_runs
-    runs_df = read_runs(spark, data_dir, require_any=False)
-    if kind:
-        runs_df = runs_df.where(F.col("kind") == kind)
-    if kind != "encoder":
-        assert_trainable(runs_df.where(F.col("kind") == "tfidf"))
-    # One row per configured run: the jobs loop over the run list.
-    return [r.asDict() for r in runs_df.orderBy("run").collect()]
+    return spark.createDataFrame(
+        _each_run(spark, data_dir, _valid_runs(spark, data_dir, "tfidf"), job),
+        "run string, epochs_run int, best_epoch int, best_val_loss double, stop_epoch int, dev_f1_1 double")
 
 
 def two_phase_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,49 +273,26 @@ def two_phase_train(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``out_dir/<run>/<phase>``. One row per run and phase.
     """
     out_dir = out_dir or scratch_path(spark, "two-phase")
-    docs = ingest_posts(spark, data_dir)
-    dev_docs = docs.where(F.col("split") == "dev")
-    rows = []
-    for run in _valid_runs(spark, data_dir, "tfidf"):
-        if not run["train_and_val"]:
-            continue
-        base = os.path.join(out_dir, run["run"])
-        first = fit_tfidf_head(docs, features_of(run), head_config_of(run, "train"),
-                               fit_splits=("train", "dev"), save_dir=os.path.join(base, "train"))
-        r1 = first.result
-        rows.append((run["run"], "train", r1.epochs_run, r1.best_epoch, r1.best_val_loss,
-                     r1.stop_epoch, _f1_1(first.score_docs(dev_docs)), os.path.join(base, "train")))
-        feats = first.features
-        union = feats.vectors(docs.where(F.col("split").isin("train", "dev")), keep=["label"])
-        dev = feats.vectors(dev_docs, keep=["label"])
-        path2 = os.path.join(base, "combined")
-        feats.save(os.path.join(path2, "features"))
-
-        def save_best(model: HeadModel, epoch: int, path: str = path2) -> None:
-            model.save(spark, os.path.join(path, "head"))
-
-        r2 = train_head(union, dev, feats.size, head_config_of(run, "combined"), sparse=True,
-                        save_best=save_best, initial=r1.model)
-        second = TfidfRun(feats, r2)
-        rows.append((run["run"], "combined", r2.epochs_run, r2.best_epoch, r2.best_val_loss,
-                     r2.stop_epoch, _f1_1(second.score_docs(dev_docs)), path2))
-    return spark.createDataFrame(rows, PHASE_RESULT)
-
-
-def encoder_head_config(run: dict, monitor: bool = True) -> HeadConfig:
-    """Head settings of an encoder run; the head learning rate is lr_classifier."""
-    return HeadConfig(
-        hidden_dims=list(run["hidden_dims"] or [512]), simple=bool(run["simple"]),
-        dropout=float(run["dropout"]), learning_rate=float(run["lr_classifier"]),
-        weight_decay=float(run["weight_decay"]), batch_size=int(run["batch_size"]),
-        epochs=int(run["epochs"]), patience=int(run["patience"]), monitor=monitor)
 
+    def job(run: dict, table: FeatureTable) -> list:
+        rows, model = [], None
+        for phase, splits in (("train", ("train",)), ("combined", ("train", "dev"))):
+            path = os.path.join(out_dir, run["run"], phase)
+            trained = train_on(table, head_config_of(run, phase), path, run["run"], phase, splits, model)
+            model = trained.result.model
+            rows.append((run["run"], phase, *_outcome(trained.result), _dev_report(trained)[3], path))
+        return rows
+
+    runs = [r for r in _valid_runs(spark, data_dir, "tfidf") if r["train_and_val"]]
+    return spark.createDataFrame(
+        _each_run(spark, data_dir, runs, job),
+        "run string, phase string, epochs_run int, best_epoch int, best_val_loss double, stop_epoch int, "
+        "dev_f1_1 double, model_path string")
 
-FINAL_LOG = T.StructType([
-    T.StructField("run", T.StringType()), T.StructField("epoch", T.IntegerType()),
-    T.StructField("train_loss", T.DoubleType()), T.StructField("examples", T.LongType()),
-    T.StructField("model_path", T.StringType()),
-])
+
+def _final(cfg: HeadConfig) -> HeadConfig:
+    cfg.monitor = False
+    return cfg
 
 
 def final_train_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -299,34 +304,16 @@ def final_train_union(spark: SparkSession, data_dir: str, out_dir: str | None =
     epoch with the epoch's mean batch loss.
     """
     out_dir = out_dir or scratch_path(spark, "final-union")
-    train, dev = encoder_head_data(spark, data_dir)
-    union = train.unionByName(dev)
-    n = union.count()
-    rows = []
-    for run in _valid_runs(spark, data_dir, "encoder"):
-        res = train_head(union, None, PV.WIDTH, encoder_head_config(run, monitor=False),
-                         sparse=False)
-        path = os.path.join(out_dir, run["run"])
-        res.model.save(spark, path)
-        rows += [(run["run"], e["epoch"], e["train_loss"], n, path) for e in res.log]
-    return spark.createDataFrame(rows, FINAL_LOG)
-
-
-SWEEP_REPORT = T.StructType([
-    T.StructField("run", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("epochs_run", T.IntegerType()), T.StructField("best_epoch", T.IntegerType()),
-    T.StructField("best_val_loss", T.DoubleType()), T.StructField("stop_epoch", T.IntegerType()),
-    T.StructField("dev_precision_1", T.DoubleType()), T.StructField("dev_recall_1", T.DoubleType()),
-    T.StructField("dev_f1_0", T.DoubleType()), T.StructField("dev_f1_1", T.DoubleType()),
-])
 
+    def job(run: dict, table: FeatureTable) -> list:
+        path = os.path.join(out_dir, run["run"])
+        trained = train_on(table, _final(head_config_of(run)), path, run["run"], "final", ("train", "dev"))
+        examples = table.vectors.count()
+        return [(run["run"], e["epoch"], e["train_loss"], examples, path) for e in trained.result.log]
 
-def _dev_report(scored: DataFrame) -> tuple[float, float, float, float]:
-    m = {r["class"]: r for r in class_counts(scored.where(F.col("label").isin(0, 1)), [])
-         .select("class", "precision", "recall", "f1").collect()}
-    one, zero = m.get(1), m.get(0)
-    return (float(one["precision"]) if one else 0.0, float(one["recall"]) if one else 0.0,
-            float(zero["f1"]) if zero else 0.0, float(one["f1"]) if one else 0.0)
+    return spark.createDataFrame(
+        _each_run(spark, data_dir, _valid_runs(spark, data_dir, "encoder"), job),
+        "run string, epoch int, train_loss double, examples long, model_path string")
 
 
 def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -339,32 +326,42 @@ def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     dev for all epochs. Every run is scored on dev; one report row per run.
     """
     out_dir = out_dir or scratch_path(spark, "sweep")
-    docs = ingest_posts(spark, data_dir)
-    dev_docs = docs.where(F.col("split") == "dev")
-    enc_train, enc_dev = None, None
-    rows, fitted = [], {}
-    for run in _valid_runs(spark, data_dir):
-        path = os.path.join(out_dir, run["run"])
-        if run["kind"] == "tfidf":
-            fit_splits = ("train", "dev") if run["train_and_val"] else ("train",)
-            trained = fit_tfidf_head(docs, features_of(run), head_config_of(run),
-                                     fit_splits=fit_splits, save_dir=path, fitted=fitted)
-            res, scored = trained.result, trained.score_docs(dev_docs)
+
+    def job(run: dict, table: FeatureTable) -> list:
+        path, cfg = os.path.join(out_dir, run["run"]), head_config_of(run)
+        if run["kind"] == "encoder" and run["val_data"] is None:
+            trained = train_on(table, _final(cfg), path, run["run"], "final", ("train", "dev"))
         else:
-            if enc_train is None:
-                enc_train, enc_dev = encoder_head_data(spark, data_dir)
-            final = run["val_data"] is None
-            cfg = encoder_head_config(run, monitor=not final)
-            train = enc_train.unionByName(enc_dev) if final else enc_train
-
-            def save_best(model: HeadModel, epoch: int, p: str = path) -> None:
-                model.save(spark, p)
-
-            res = train_head(train, None if final else enc_dev, PV.WIDTH, cfg, sparse=False,
-                             save_best=save_best)
-            if final:
-                res.model.save(spark, path)
-            scored = res.model.transform(enc_dev, keep=["label"])
-        rows.append((run["run"], run["kind"], res.epochs_run, res.best_epoch, res.best_val_loss,
-                     res.stop_epoch, *_dev_report(scored)))
-    return spark.createDataFrame(rows, SWEEP_REPORT)
+            trained = train_on(table, cfg, path, run["run"])
+        return [(run["run"], run["kind"], *_outcome(trained.result), *_dev_report(trained))]
+
+    return spark.createDataFrame(
+        _each_run(spark, data_dir, _valid_runs(spark, data_dir), job),
+        "run string, kind string, epochs_run int, best_epoch int, best_val_loss double, stop_epoch int, "
+        "dev_precision_1 double, dev_recall_1 double, dev_f1_0 double, dev_f1_1 double")
+
+
+def release_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the best logged TF-IDF run on train plus dev and predict every test post.
+
+    The best run has the lowest dev loss in its log (the smallest name on
+    ties); it trains for as many epochs as it took to get there. The model goes
+    to ``out_dir/model``, the file with post_id and predicted to
+    ``out_dir/submission``. Without a logged run there are no rows.
+    """
+    out_dir = out_dir or scratch_path(spark, "release")
+    logged = best_epoch(spark, data_dir).where("phase = 'train' AND best_val_loss IS NOT NULL")
+    best = read_runs(spark, data_dir, require_any=False).where("kind = 'tfidf'") \
+        .join(logged.select("run", "best_epoch", "best_val_loss"), "run").orderBy("best_val_loss", "run").first()
+    if best is None:
+        return spark.createDataFrame([], "run string, post_id bigint, p1 double, predicted int")
+    run = best.asDict()
+    docs = written(ingest_posts(spark, data_dir).select("split", "post_id", "text", "label"), None, "posts")
+    table = FeatureTable.tfidf(docs, features_of(run)[0], ("train", "dev"))
+    cfg = _final(head_config_of(run | {"epochs": run["best_epoch"]}))
+    trained = train_on(table, cfg, os.path.join(out_dir, "model"), run["run"], "final", ("train", "dev"))
+    out = written(trained.scores("test").select(
+        F.lit(run["run"]).alias("run"), "post_id", "p1", (F.col("p1") > 0.5).cast("int").alias("predicted")),
+        None, "release-scores")
+    written(out.select("post_id", "predicted"), os.path.join(out_dir, "submission"), "submission")
+    return out
