@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sifter.functions.scores import argmax, prob_of
 from sifter.operators import batching as B
+from sifter.operators.encoder import TextEncoder
 from sifter.operators.wordpiece import WordPiece
 from sifter.plans.corpus import ingest_posts
 from sifter.sources import post_vectors as PV
@@ -13,6 +15,7 @@ from sifter.sources.tables import read_table
 
 MAX_LENGTH = 512
 BATCH_SIZE = 32
+ATTENTION_HEADS = 4
 
 
 def encoder(spark: SparkSession, data_dir: str) -> WordPiece:
@@ -75,6 +78,20 @@ def batch_padding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       ((cells - F.col("real")) / cells).alias("pad_share"))
 
 
+def encoder_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled vector of every clean document from the pretrained encoder, with its head's class scores.
+
+    Reads the encoder from ``encoder_weights`` and ``piece_vectors``. Texts are
+    cut to 512 pieces, as the encoder knows no later position.
+    """
+    docs = ingest_posts(spark, data_dir).select("split", "post_id", "label", "text")
+    ids = encoder(spark, data_dir).encode(docs, max_length=MAX_LENGTH).drop("text", "attention_mask")
+    model = TextEncoder.from_tables(read_table(spark, data_dir, "encoder_weights"),
+                                    read_table(spark, data_dir, "piece_vectors"), ATTENTION_HEADS)
+    return model.transform(ids).select("split", "post_id", "label", "vector", "logits",
+                                       prob_of("logits", 1).alias("p1"), argmax("logits").alias("predicted"))
+
+
 def merge_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current usable encoder vector per post."""
     return PV.read_current(spark, data_dir)

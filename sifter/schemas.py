@@ -53,6 +53,18 @@ WORDPIECES = T.StructType([
     T.StructField("piece_id", T.IntegerType()),
 ])
 
+PIECE_VECTORS = T.StructType([
+    T.StructField("piece_id", T.LongType()),
+    T.StructField("vector", T.ArrayType(T.FloatType())),
+])
+
+ENCODER_WEIGHTS = T.StructType([
+    T.StructField("weight_id", T.LongType()),
+    T.StructField("tensor", T.StringType()),
+    T.StructField("row", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
 TABLES = {
     "posts": POSTS,
     "run_configs": RUN_CONFIGS,
@@ -60,4 +72,6 @@ TABLES = {
     "scored_rows": SCORED_ROWS,
     "post_vectors": POST_VECTORS,
     "wordpieces": WORDPIECES,
+    "piece_vectors": PIECE_VECTORS,
+    "encoder_weights": ENCODER_WEIGHTS,
 }
