@@ -15,6 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only through a pattern."""
+    return os.path.join(data_dir, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the schema declared for it.
 
