@@ -207,7 +207,7 @@ def features_of(run: dict) -> tuple[TF.TfidfParams, tuple[str, ...]]:
 
 def _valid_runs(spark: SparkSession, data_dir: str, kind: str | None = None) -> list[dict]:
     """The valid run configs (one small row each), checked before any run starts."""
-    runs = read_runs(spark, data_dir, require_any=kind == "tfidf")
+    runs = written(read_runs(spark, data_dir, require_any=kind == "tfidf"), None, "run-configs")
     if kind:
         runs = runs.where(F.col("kind") == kind)
     assert_trainable(runs.where(F.col("kind") == "tfidf"))
