@@ -112,14 +112,21 @@ class LanguageModel:
         return out
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text and language, its trigrams and letters."""
+        """Cross-entropy per character of each text and language, its trigrams and letters.
+
+        A text without a letter has no trigram, and NaN for every language.
+        """
         grams, firsts, letters = _grams(texts)
         sizes = np.diff(np.append(firsts, len(grams)))
-        return -np.add.reduceat(self.log_probabilities(grams), firsts, axis=0) / sizes[:, None], sizes, letters
+        entropy = np.full((len(texts), len(self.languages)), np.nan)
+        some = np.flatnonzero(sizes)
+        if len(some):
+            entropy[some] = -np.add.reduceat(self.log_probabilities(grams), firsts[some], axis=0) / sizes[some, None]
+        return entropy, sizes, letters
 
     def within_limit(self, entropy: np.ndarray, sizes: np.ndarray, best: np.ndarray) -> np.ndarray:
         """Whether the text is as likely as texts of its language are; short texts may stray further."""
-        return entropy <= self.limits[best] + 8 / np.sqrt(sizes)
+        return entropy <= self.limits[best] + 8 / np.sqrt(np.maximum(sizes, 1))
 
 
 def _slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -222,14 +229,14 @@ def _calibrate(model: LanguageModel, texts: DataFrame) -> None:
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         docs_per_language: int = 5000) -> LanguageModel:
-    """Fit on labelled texts; rows with a null text or language teach nothing.
+    """Fit on labelled texts; rows with a null language, a null text or one without a letter teach nothing.
 
     About ``docs_per_language`` texts of each language are used, whole, chosen
     by a hash of the id. That bounds the model and what reaches the driver; a
     language with fewer texts gives all. A tenth of them is kept from the counts
     and calibrates rejection (see ``accepted`` in ``predict``).
     """
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()) \
+    labelled = docs.where(F.col(text_col).cast("string").rlike(r"\p{L}") & F.col(lang_col).isNotNull()) \
         .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
                 F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_000)).alias("draw"))
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}

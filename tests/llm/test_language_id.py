@@ -35,6 +35,18 @@ def test_fit_and_predict(spark):
     assert not language_id.predict(other, model).first().accepted
 
 
+def test_texts_without_letters(spark):
+    rng = random.Random(1)
+    rows = [(i, made_up(lang, rng, 30), lang) for i, lang in enumerate(["xa", "xb"] * 100)]
+    rows += [(1000 + i, ["", "12 - 3"][i % 2], ["xa", "xb", "digits"][i % 3]) for i in range(90)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["xa", "xb"] and np.isfinite(model.limits).all()
+    for texts in (["tanako miro", None], ["", "tanako miro", " 7 ", ""], ["", None, "--"]):
+        table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        got = [(r.lang_pred, r.entropy is None, r.accepted) for r in language_id.predict(table, model).collect()]
+        assert got == [("xa", False, True) if t == "tanako miro" else ("und", True, False) for t in texts]
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.fit(empty)
