@@ -101,11 +101,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives in the shared folder and report what reading them back gives."""
     path = scratch_path(spark, "archive")
     warc.write_archive(_table(spark, folder, "pages"), path, "page_id", "url", "html")
-    key = lambda c: F.substring_index(c, ":", -1).cast("long")
     found = stored(warc.read_archive(spark, path).select(
-        key("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), F.col("kind").alias("record_type"), key("refers_to").alias("refers_to")), "records")
+        "record_id", F.col("page_id").cast("long").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("kind").alias("record_type"), F.col("refers_to").alias("source")), "records")
     held = found.where("record_type = 'response'")
-    source = held.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    again = found.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(source, "refers_to")
-    return held.unionByName(again.select(held.columns))
+    source = held.select(F.col("record_id").alias("source"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    again = found.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(source, "source")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return held.withColumn("refers_to", F.lit(None).cast("long")).select(columns).unionByName(again.select(columns))

@@ -4,7 +4,8 @@ A page becomes an HTTP response in chunked transfer framing. A response longer
 than a segment is cut into a first record and continuations, which can lie
 anywhere in the archive: reading groups them by the record they continue,
 orders them by segment number, checks the total length and takes the framing
-off. Payloads that an earlier record has are written as revisits without body.
+off. Payloads that another record has are written as revisits without body.
+Each page row has a record id of its own; the page's id is the field ``Page-ID``.
 
 Records are written and read by Spark, one archive file per partition, each a
 gzip stream.
@@ -14,16 +15,20 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sifter.llm.stored import stored
+
 _END = b"\r\n\r\n"
 _CHUNK = 16 << 10
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + _END
 _PART = "number int, total long, block binary"
-_RECORD = f"record_id string, kind string, url string, refers_to string, digest string, origin string, {_PART}"
+_HEAD = "record_id string, kind string, url string, refers_to string, digest string, page_id string"
+_RECORD = f"{_HEAD}, origin string, {_PART}"
 
 
 def framed(payload: bytes, chunk: int = _CHUNK) -> bytes:
@@ -57,10 +62,11 @@ def _one_line(text: str | None) -> str | None:
 
 
 def records(rows: DataFrame, segment_bytes: int) -> DataFrame:
-    """``record``: the bytes of each WARC record, for ``id``, ``url``, ``payload``, ``digest`` and ``refers_to``."""
+    """``record``: the bytes of each WARC record, for ``id``, ``page_id``, ``url``, ``payload``, ``digest`` and ``refers_to``."""
 
-    def write(key: str, url: str | None, payload: bytes, digest: str, refers: str | None) -> Iterator[bytes]:
-        fields = {"WARC-Record-ID": f"<{key}>", "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha256:{digest}"}
+    def write(key: str, page: str | None, url: str | None, payload: bytes, digest: str, refers: str | None) -> Iterator[bytes]:
+        fields = {"WARC-Record-ID": f"<{key}>", "WARC-Target-URI": _one_line(url), "WARC-Payload-Digest": f"sha256:{digest}",
+                  "Page-ID": None if page is None else quote(page)}
         if refers is not None:
             profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
             yield _record("revisit", fields | {"WARC-Refers-To": f"<{refers}>", "WARC-Profile": profile}, b"")
@@ -83,26 +89,27 @@ def records(rows: DataFrame, segment_bytes: int) -> DataFrame:
             for row in zip(*batch.columns):
                 yield pa.RecordBatch.from_arrays([pa.array(write(*(v.as_py() for v in row)), pa.binary())], ["record"])
 
-    return rows.select("id", "url", "payload", "digest", "refers_to").mapInArrow(run, "record binary")
+    return rows.select("id", "page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "record binary")
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str, url_col: str, payload_col: str,
                   least_revisit_bytes: int = 100, segment_bytes: int = 64 << 10, records_per_file: int = 20_000) -> None:
-    """Write one record per page below ``path``, which must not exist yet.
+    """Write one record per row of ``pages`` below ``path``, which must not exist yet.
 
-    Of pages with equal payloads of at least ``least_revisit_bytes``, the one
-    with the smallest id holds the payload and the others refer to it. Texts are
-    stored as UTF-8; a null payload is empty. Ids must be unique and not null.
+    Of pages with equal payloads of at least ``least_revisit_bytes``, one with
+    the smallest id holds the payload and the others refer to it. Texts are
+    stored as UTF-8; a null payload is empty. Ids may be null or repeated.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).alias("key"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
-    marks = rows.select("key", F.length("payload").alias("n"), F.sha2("payload", 256).alias("digest"))
-    first = marks.where(F.col("n") >= least_revisit_bytes).groupBy("digest") \
-        .agg(F.min("key").alias("first"), F.count("*").alias("times")).where("times > 1")
-    again = marks.join(first, "digest").where("key > first AND n >= " + str(least_revisit_bytes)).select("key", "first")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    told = rows.join(again, "key", "left").withColumns({
-        "id": name("key"), "refers_to": F.when(F.col("first").isNotNull(), name("first")), "digest": F.sha2("payload", 256)})
+    # Record ids are random, so they are stored before rows refer to each other.
+    rows = stored(pages.select(
+        F.expr("concat('urn:uuid:', uuid())").alias("id"), F.col(id_col).alias("key"), F.col(url_col).cast("string").alias("url"),
+        payload.alias("payload"), F.length(payload).alias("n"), F.sha2(payload, 256).alias("digest")), "archive-rows")
+    marks = rows.where(F.col("n") >= least_revisit_bytes).select("id", "key", "digest")
+    first = marks.groupBy("digest").agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "id"))["id"].alias("refers_to"),
+                                        F.count("*").alias("times")).where("times > 1")
+    again = marks.join(first, "digest").where("id != refers_to").select("id", "refers_to")
+    told = rows.join(again, "id", "left").withColumn("page_id", F.col("key").cast("string"))
     # The text writer stores the bytes of a string as they are, and ends each record as WARC asks.
     records(told, segment_bytes).select(F.col("record").cast("string")).write \
         .option("lineSep", _END.decode()).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
@@ -162,7 +169,8 @@ def _raw_records(spark: SparkSession, path: str) -> DataFrame:
                 for f, block in parsed(_unzipped(file.as_py())):
                     number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
                     rows.append((bare(f.get("warc-record-id")), f["warc-type"], f.get("warc-target-uri"), bare(f.get("warc-refers-to")),
-                                 (f.get("warc-payload-digest") or "").rpartition(":")[2] or None, bare(f.get("warc-segment-origin-id")),
+                                 (f.get("warc-payload-digest") or "").rpartition(":")[2] or None,
+                                 unquote(f["page-id"]) if "page-id" in f else None, bare(f.get("warc-segment-origin-id")),
                                  int(number) if number else None, int(total) if total else None, block))
                     size += len(block)
                     if size > 4 << 20:
@@ -171,8 +179,8 @@ def _raw_records(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    kinds = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
-    names = ["record_id", "kind", "url", "refers_to", "digest", "origin", "number", "total", "block"]
+    kinds = [pa.string()] * 7 + [pa.int32(), pa.int64(), pa.binary()]
+    names = ["record_id", "kind", "url", "refers_to", "digest", "page_id", "origin", "number", "total", "block"]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -190,24 +198,25 @@ def _opened(blocks: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = pa.array([payload(b.as_py()) for b in batch.column(5)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], opened], [*batch.schema.names[:5], "payload"])
+            opened = pa.array([payload(b.as_py()) for b in batch.column(6)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], opened], [*batch.schema.names[:6], "payload"])
 
-    return blocks.select("record_id", "kind", "url", "refers_to", "digest", "block") \
-        .mapInArrow(run, "record_id string, kind string, url string, refers_to string, digest string, payload binary")
+    return blocks.select("record_id", "kind", "url", "refers_to", "digest", "page_id", "block") \
+        .mapInArrow(run, f"{_HEAD}, payload binary")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives below ``path``, segments put together.
 
     Returns ``record_id``, ``kind``, ``url``, ``refers_to``, ``digest`` (as the
-    record states it) and ``payload`` (null for a revisit). Fails if segments
+    record states it), ``page_id`` (null if the page has none) and ``payload``
+    (null for a revisit). Fails if segments
     are missing or their length is not the stated total.
     """
     found = _raw_records(spark, path)
     whole = found.where("number IS NULL")
     parts = found.where("number IS NOT NULL").groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
-        *[F.max(F.when(F.col("number") == 1, F.col(c))).alias(c) for c in ("kind", "url", "refers_to", "digest")],
+        *[F.max(F.when(F.col("number") == 1, F.col(c))).alias(c) for c in ("kind", "url", "refers_to", "digest", "page_id")],
         F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"))
     block = F.aggregate("parts", F.lit(b""), lambda have, p: F.concat(have, p["block"]))
     complete = (F.length("block") == F.col("total")) & (F.element_at("parts", -1)["number"] == F.size("parts"))

@@ -8,6 +8,7 @@ import itertools
 import pytest
 
 from sifter.llm.html_text import extract, main_text, minimum_cut
+from sifter.llm.queries import archived_pages
 from sifter.llm.warc import framed, read_archive, unframed, write_archive
 from sifter.session import scratch_path
 
@@ -47,15 +48,28 @@ def test_archive_round_trip(spark):
             (7, "u", odd), (8, "u", long)]
     path = scratch_path(spark, "archive-test")
     write_archive(spark.createDataFrame(rows, "id long, url string, html string").repartition(3), path, "id", "url", "html", segment_bytes=5000)
-    got = {int(r.record_id.split(":")[-1]): r for r in read_archive(spark, path).collect()}
-    assert len(got) == len(rows)
+    found = read_archive(spark, path).collect()
+    got, page_of = {int(r.page_id): r for r in found}, {r.record_id: int(r.page_id) for r in found}
+    assert len(found) == len(got) == len(page_of) == len(rows)
     for i, _, text in rows:
         data = (text or "").encode()
         assert got[i].digest == hashlib.sha256(data).hexdigest()
-        assert (got[i].kind, got[i].refers_to) == (("revisit", {6: "urn:page:5", 8: "urn:page:1"}[i]) if i in (6, 8) else ("response", None))
+        assert (got[i].kind, page_of.get(got[i].refers_to)) == (("revisit", {6: 5, 8: 1}[i]) if i in (6, 8) else ("response", None))
+        assert (got[i].refers_to is None) == (i not in (6, 8))
         assert got[i].payload == (None if i in (6, 8) else data)
 
 
+def test_archive_of_repeated_and_missing_ids(spark, tmp_path):
+    long, other = "long line " * 20_000, "other line " * 20_000
+    rows = [(1, "u", long), (1, "u", long), (1, "u", other), (None, "u", long), (None, None, "short"), (None, None, "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2).write.parquet(str(tmp_path / "pages.parquet"))
+    got = archived_pages(spark, str(tmp_path)).collect()
+    size = lambda text: len(text.encode())
+    want = [(1, size(long), "response", None), (1, size(long), "revisit", 1), (1, size(other), "response", None),
+            (None, size(long), "revisit", 1), (None, 5, "response", None), (None, 5, "response", None)]
+    assert sorted(map(str, want)) == sorted(str((r.page_id, r.payload_bytes, r.record_type, r.refers_to)) for r in got)
+
+
 def test_framing():
     for size in (0, 1, 7, 8, 9):
         assert unframed(framed(b"x" * size, 8)) == b"x" * size
