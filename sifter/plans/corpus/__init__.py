@@ -15,11 +15,20 @@ def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
-def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean documents: one row per (split, post_id) from the good lines."""
     return P.clean_documents(raw_posts(spark, data_dir))
 
 
+def ingest_posts(spark: SparkSession, data_dir: str, clean_path: str | None = None,
+                 quarantine_path: str | None = None) -> DataFrame:
+    """Write the clean documents by split and the bad lines with their reason; returns the documents.
+
+    Without a path, a table gets a new folder in the shared checkpoint folder.
+    """
+    return P.write_ingest(raw_posts(spark, data_dir), clean_path, quarantine_path)[0]
+
+
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: raw lines, distinct lines, quarantined lines by reason, documents."""
     posts = P.with_line_problem(raw_posts(spark, data_dir))
@@ -71,7 +80,7 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per (split, label) and their share of the split."""
-    counts = ingest_posts(spark, data_dir).groupBy("split", "label").agg(
+    counts = clean_posts(spark, data_dir).groupBy("split", "label").agg(
         F.count(F.lit(1)).alias("n"))
     # One row per (split, label): a handful of rows per split.
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("split")))
@@ -79,7 +88,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_train_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and dev documents together; a post in both appears once per split."""
-    docs = ingest_posts(spark, data_dir)
+    docs = clean_posts(spark, data_dir)
     train = docs.where(F.col("split") == "train").select("split", "post_id", "text", "label")
     dev = docs.where(F.col("split") == "dev").select("split", "post_id", "text", "label")
     return train.unionByName(dev, allowMissingColumns=True)
@@ -96,7 +105,7 @@ def export_union_tsv(spark: SparkSession, data_dir: str, path: str | None = None
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` training documents in file order."""
-    train = ingest_posts(spark, data_dir).where(F.col("split") == "train")
+    train = clean_posts(spark, data_dir).where(F.col("split") == "train")
     first = train.orderBy("shard", "line_no").limit(n)
     # At most n rows: the window runs over the limited rows only.
     return first.select(
@@ -106,7 +115,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def cross_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train documents whose post_id is also a dev or test document."""
-    docs = ingest_posts(spark, data_dir)
+    docs = clean_posts(spark, data_dir)
     train = docs.where(F.col("split") == "train").select("post_id", F.col("text").alias("t_text"))
     other = docs.where(F.col("split").isin("dev", "test")).select(
         "post_id", F.col("split").alias("other_split"), F.col("text").alias("o_text"))
@@ -116,7 +125,7 @@ def cross_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """White-space separated word count of every document."""
-    return ingest_posts(spark, data_dir).select(
+    return clean_posts(spark, data_dir).select(
         "split", "post_id", word_count("text").alias("n_words"))
 
 
@@ -126,7 +135,7 @@ def explore_corpus(spark: SparkSession, data_dir: str, union_path: str | None =
     The train+dev union is written as a Parquet table with its split column, at
     ``union_path`` or in a new folder of the shared checkpoint folder.
     """
-    docs = ingest_posts(spark, data_dir)
+    docs = clean_posts(spark, data_dir)
     written(union_train_dev(spark, data_dir), union_path, "union")
     split, label = F.col("split"), F.col("label")
     row = docs.agg(

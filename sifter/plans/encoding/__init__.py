@@ -9,7 +9,7 @@ from sifter.functions.scores import argmax, prob_of
 from sifter.operators import batching as B
 from sifter.operators.encoder import TextEncoder
 from sifter.operators.wordpiece import WordPiece
-from sifter.plans.corpus import ingest_posts
+from sifter.plans.corpus import clean_posts
 from sifter.sources import post_vectors as PV
 from sifter.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def encoder(spark: SparkSession, data_dir: str) -> WordPiece:
 
 def wordpiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """[CLS] + WordPiece ids cut to 510 + [SEP], with the attention mask."""
-    docs = ingest_posts(spark, data_dir)
+    docs = clean_posts(spark, data_dir)
     return encoder(spark, data_dir).encode(docs, max_length=MAX_LENGTH).select(
         "split", "post_id", "input_ids", "attention_mask")
 
@@ -32,7 +32,7 @@ def wordpiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def wordpiece_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: documents, pieces, unknown pieces and their share, truncated documents."""
     wp = encoder(spark, data_dir)
-    docs = ingest_posts(spark, data_dir).select("split", wp.pieces("text").alias("p"))
+    docs = clean_posts(spark, data_dir).select("split", wp.pieces("text").alias("p"))
     per = docs.select("split", F.size("p").alias("n"),
                       F.size(F.filter("p", lambda x: x == wp.unk_id)).alias("u"))
     out = per.groupBy("split").agg(
@@ -46,19 +46,19 @@ def wordpiece_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive batches of 32 per split in file order."""
-    docs = ingest_posts(spark, data_dir).select("split", "post_id", "shard", "line_no")
+    docs = clean_posts(spark, data_dir).select("split", "post_id", "shard", "line_no")
     return B.assign_batches(docs, BATCH_SIZE).select("split", "post_id", "batch_id", "pos")
 
 
 def shuffled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train documents reshuffled per epoch (1 to 3) under seed 42, batches of 32."""
-    train = ingest_posts(spark, data_dir).where(F.col("split") == "train")
+    train = clean_posts(spark, data_dir).where(F.col("split") == "train")
     return B.shuffled_batches(train, seed=42, epochs=3, batch_size=BATCH_SIZE)
 
 
 def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """WordPiece ids and masks padded to the longest row of each file-order batch."""
-    docs = ingest_posts(spark, data_dir).select("split", "post_id", "shard", "line_no", "text")
+    docs = clean_posts(spark, data_dir).select("split", "post_id", "shard", "line_no", "text")
     enc = encoder(spark, data_dir).encode(docs, max_length=MAX_LENGTH).drop("text")
     batched = B.assign_batches(enc, BATCH_SIZE)
     return B.pad_batches(batched, ["split"]).select(
@@ -84,7 +84,7 @@ def encoder_score(spark: SparkSession, data_dir: str) -> DataFrame:
     Reads the encoder from ``encoder_weights`` and ``piece_vectors``. Texts are
     cut to 512 pieces, as the encoder knows no later position.
     """
-    docs = ingest_posts(spark, data_dir).select("split", "post_id", "label", "text")
+    docs = clean_posts(spark, data_dir).select("split", "post_id", "label", "text")
     ids = encoder(spark, data_dir).encode(docs, max_length=MAX_LENGTH).drop("text", "attention_mask")
     model = TextEncoder.from_tables(read_table(spark, data_dir, "encoder_weights"),
                                     read_table(spark, data_dir, "piece_vectors"), ATTENTION_HEADS)
@@ -92,14 +92,22 @@ def encoder_score(spark: SparkSession, data_dir: str) -> DataFrame:
                                        prob_of("logits", 1).alias("p1"), argmax("logits").alias("predicted"))
 
 
-def merge_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current usable encoder vector per post."""
-    return PV.read_current(spark, data_dir)
+def merge_post_vectors(spark: SparkSession, data_dir: str, current_path: str | None = None,
+                       merged_path: str | None = None, aside_path: str | None = None) -> DataFrame:
+    """Upsert the folder's vectors into a stored table and write the unusable rows with their reason.
+
+    ``current_path`` is the table that an earlier merge wrote; without one, the
+    table starts empty. The merged table, which is returned, and the rows set
+    aside go to new folders, by default in the shared checkpoint folder.
+    """
+    incoming = read_table(spark, data_dir, "post_vectors")
+    current = spark.read.schema(incoming.schema).parquet(current_path) if current_path else incoming.limit(0)
+    return PV.write_merge(current, incoming, merged_path, aside_path)[0]
 
 
 def embedding_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled train/dev documents with a vector, in file-order batches of 32."""
-    docs = ingest_posts(spark, data_dir).where(F.col("split").isin("train", "dev")) \
+    docs = clean_posts(spark, data_dir).where(F.col("split").isin("train", "dev")) \
         .select("split", "post_id", "shard", "line_no", "label")
     withv = docs.join(PV.read_current(spark, data_dir).select("post_id", "vector"), "post_id")
     return B.assign_batches(withv, BATCH_SIZE).select(

@@ -11,7 +11,7 @@ from sifter.functions.scores import softmax
 from sifter.functions.text import tokens
 from sifter.operators import metrics as M
 from sifter.operators.ordering import with_running
-from sifter.plans.corpus import ingest_posts
+from sifter.plans.corpus import clean_posts
 from sifter.sources import scores as S
 from sifter.sources.run_configs import read_runs
 from sifter.sources.tables import written
@@ -101,7 +101,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev metrics per run and class after removing posts that are train documents."""
     rows = dev_eval(spark, data_dir)
-    train_ids = ingest_posts(spark, data_dir).where(F.col("split") == "train") \
+    train_ids = clean_posts(spark, data_dir).where(F.col("split") == "train") \
         .select("post_id").distinct()
     leaked = rows.join(train_ids, "post_id", "left_semi")
     removed = leaked.groupBy("run").agg(F.count(F.lit(1)).alias("n_removed"))
@@ -139,7 +139,7 @@ def full_predictions(docs: DataFrame, scores: DataFrame) -> DataFrame:
 
 def predictions_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluation output: dev documents plus each run's predicted class, one folder per run."""
-    out = full_predictions(ingest_posts(spark, data_dir), S.read_scores(spark, data_dir))
+    out = full_predictions(clean_posts(spark, data_dir), S.read_scores(spark, data_dir))
     return written(out, out_dir, "predictions-full", by="run")
 
 
@@ -229,7 +229,7 @@ def tuned_test_predictions(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def term_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and term: its dev documents by label and predicted class, and their error rate."""
-    docs = full_predictions(ingest_posts(spark, data_dir), S.read_scores(spark, data_dir))
+    docs = full_predictions(clean_posts(spark, data_dir), S.read_scores(spark, data_dir))
     # A document's terms are split once for all runs that scored it.
     scored = docs.groupBy("post_id").agg(F.first("text").alias("text"), F.first("label").alias("label"),
                                          F.collect_list(F.struct("run", "predicted")).alias("runs"))

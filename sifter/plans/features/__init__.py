@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sifter.functions.text import tokens
 from sifter.operators import tfidf as T
-from sifter.plans.corpus import ingest_posts
+from sifter.plans.corpus import clean_posts
 
 DEFAULT = T.TfidfParams(ngram_lo=1, ngram_hi=2, min_df=5, max_features=10000)
 
@@ -18,21 +18,21 @@ def train_docs(docs: DataFrame) -> DataFrame:
 
 def doc_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowercase word tokens of every document, in text order."""
-    return ingest_posts(spark, data_dir).select("split", "post_id", tokens("text").alias("tokens"))
+    return clean_posts(spark, data_dir).select("split", "post_id", tokens("text").alias("tokens"))
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequency of every word 1- and 2-gram of every document."""
-    return T.ngram_counts(ingest_posts(spark, data_dir), 1, 2)
+    return T.ngram_counts(clean_posts(spark, data_dir), 1, 2)
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document and corpus frequency of every term over train documents."""
-    return T.term_stats(T.ngram_counts(train_docs(ingest_posts(spark, data_dir)), 1, 2))
+    return T.term_stats(T.ngram_counts(train_docs(clean_posts(spark, data_dir)), 1, 2))
 
 
 def fit_default(spark: SparkSession, data_dir: str) -> tuple[T.TfidfModel, DataFrame]:
-    docs = ingest_posts(spark, data_dir)
+    docs = clean_posts(spark, data_dir)
     return T.TfidfFeaturizer(DEFAULT).fit(train_docs(docs)), docs
 
 
@@ -115,4 +115,4 @@ def vocabulary_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_runs(spark, data_dir).where(F.col("kind") == "tfidf")
     # The distinct settings are a handful of rows: they drive one plan each.
     settings = [r.asDict() for r in runs.select(*SETTING).distinct().collect()]
-    return vocabularies_for_settings(ingest_posts(spark, data_dir), settings)
+    return vocabularies_for_settings(clean_posts(spark, data_dir), settings)

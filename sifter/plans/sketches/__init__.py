@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sifter.functions.text import terms, tokens, word_count
 from sifter.operators import sketches as SK
 from sifter.operators import tfidf as T
-from sifter.plans.corpus import ingest_posts
+from sifter.plans.corpus import clean_posts
 from sifter.sources import scores as S
 
 QUANTILES = [0.5, 0.9, 0.95, 0.99]
@@ -22,14 +22,14 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     count with probability above 0.95. The input is the (document, term)
     pairs, so a term repeated inside a document is hashed once.
     """
-    pairs = T.ngram_counts(ingest_posts(spark, data_dir), 1, 2)
+    pairs = T.ngram_counts(clean_posts(spark, data_dir), 1, 2)
     return pairs.groupBy("split").agg(
         F.approx_count_distinct("term", rsd=0.01).cast("long").alias("n_terms_est"))
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count quantiles 0.5/0.9/0.95/0.99 per split, rank error below 0.1%."""
-    wc = ingest_posts(spark, data_dir).select("split", word_count("text").alias("n"))
+    wc = clean_posts(spark, data_dir).select("split", word_count("text").alias("n"))
     q = wc.groupBy("split").agg(F.percentile_approx("n", QUANTILES, 10000).alias("v"))
     return q.select("split", F.posexplode("v").alias("i", "n_words")).select(
         "split", F.element_at(F.array(*[F.lit(x) for x in QUANTILES]), F.col("i") + 1)
@@ -37,7 +37,7 @@ def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = ingest_posts(spark, data_dir).where(F.col("split") == "train")
+    docs = clean_posts(spark, data_dir).where(F.col("split") == "train")
     return T.ngram_counts(docs, 1, 2)
 
 
@@ -59,7 +59,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 1000,
     ``candidates x k`` terms; only those are then counted (a broadcast
     semi-join, pre-aggregated map-side), and the k highest are kept.
     """
-    docs = ingest_posts(spark, data_dir).where(F.col("split") == "train")
+    docs = clean_posts(spark, data_dir).where(F.col("split") == "train")
     occ = docs.select(F.explode(terms(tokens("text"), 1, 2)).alias("term"))
     top = occ.agg(F.expr(f"approx_top_k(term, {candidates * k}, {tracked})").alias("t"))
     cand = top.select(F.explode("t").alias("e")).select(F.col("e.item").alias("term"))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from sifter.operators import tfidf as TF
 from sifter.operators.heads import HeadConfig, HeadModel, TrainResult, pack_shares, train_head
 from sifter.operators.metrics import class_counts
-from sifter.plans.corpus import ingest_posts
+from sifter.plans.corpus import clean_posts
 from sifter.plans.runs import best_epoch
 from sifter.session import scratch_path
 from sifter.sources import post_vectors as PV
@@ -126,7 +126,7 @@ def fit_logistic(table: FeatureTable, penalty: float = 0.01, iterations: int = 1
 
 def _labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean train and dev documents, stored once for a job."""
-    docs = ingest_posts(spark, data_dir).where(F.col("split").isin("train", "dev"))
+    docs = clean_posts(spark, data_dir).where(F.col("split").isin("train", "dev"))
     return written(docs.select("split", "post_id", "text", "label"), None, "labelled-posts")
 
 
@@ -155,7 +155,7 @@ def train_mlp(spark: SparkSession, data_dir: str, save_dir: str | None = None) -
 
 def encoder_table(spark: SparkSession, data_dir: str) -> FeatureTable:
     """Stored encoder vectors of the train and dev documents that have a usable one."""
-    docs = ingest_posts(spark, data_dir).where(F.col("split").isin("train", "dev")) \
+    docs = clean_posts(spark, data_dir).where(F.col("split").isin("train", "dev")) \
         .select("split", "post_id", "label")
     found = docs.join(PV.read_current(spark, data_dir).select("post_id", "vector"), "post_id")
     return FeatureTable(written(found, None, "labelled-vectors"), PV.WIDTH, False)
@@ -183,7 +183,7 @@ def predict_test_posts(spark: SparkSession, data_dir: str, model_dir: str | None
         model_dir = scratch_path(spark, "tfidf-linear")
         fit_linear(spark, data_dir, model_dir)
     feats, head = load_tfidf_run(spark, model_dir)
-    test = ingest_posts(spark, data_dir).where(F.col("split") == "test")
+    test = clean_posts(spark, data_dir).where(F.col("split") == "test")
     out = head.transform(feats.vectors(test), keep=[]).select("post_id", "predicted")
     return written(out, out_dir, "test-predictions")
 
@@ -356,7 +356,7 @@ def release_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if best is None:
         return spark.createDataFrame([], "run string, post_id bigint, p1 double, predicted int")
     run = best.asDict()
-    docs = written(ingest_posts(spark, data_dir).select("split", "post_id", "text", "label"), None, "posts")
+    docs = written(clean_posts(spark, data_dir).select("split", "post_id", "text", "label"), None, "posts")
     table = FeatureTable.tfidf(docs, features_of(run)[0], ("train", "dev"))
     cfg = _final(head_config_of(run | {"epochs": run["best_epoch"]}))
     trained = train_on(table, cfg, os.path.join(out_dir, "model"), run["run"], "final", ("train", "dev"))

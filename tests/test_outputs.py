@@ -6,7 +6,7 @@ import datetime
 import json
 
 from sifter.operators.sketches import score_histogram_auc
-from sifter.plans import corpus, evaluation
+from sifter.plans import corpus, encoding, evaluation
 from sifter.session import scratch_path
 from sifter.sources import posts, run_configs
 
@@ -46,3 +46,27 @@ def test_clean_and_quarantined_posts_are_written(spark, odd_dir):
     clean, bad = posts.write_ingest(raw)
     assert clean.exceptAll(posts.clean_documents(raw)).isEmpty() and clean.count() == posts.clean_documents(raw).count()
     assert bad.count() == posts.quarantine(raw).count() > 0
+
+
+def test_ingest_writes_both_tables(spark, odd_dir):
+    clean, bad = scratch_path(spark, "clean"), scratch_path(spark, "bad")
+    got = corpus.ingest_posts(spark, odd_dir, clean, bad)
+    assert spark.read.parquet(clean).count() == got.count() == corpus.clean_posts(spark, odd_dir).count() > 0
+    assert {r.reason for r in spark.read.parquet(bad).select("reason").distinct().collect()} == {"no_text", "bad_label"}
+
+
+def test_vectors_are_merged_into_the_stored_table(spark, tmp_path):
+    def merge(name, rows, current=None):
+        rows = [(post, vector, datetime.datetime(2024, 1, day)) for post, vector, day in rows]
+        spark.createDataFrame(rows, "post_id long, vector array<float>, computed_at timestamp") \
+            .write.parquet(str(tmp_path / name / "post_vectors.parquet"))
+        merged, aside = scratch_path(spark, "merged"), scratch_path(spark, "aside")
+        got = encoding.merge_post_vectors(spark, str(tmp_path / name), current, merged, aside)
+        return (merged, {r.post_id: r.vector[0] for r in got.collect()},
+                sorted((r.post_id, r.reason) for r in spark.read.parquet(aside).collect()))
+
+    of = lambda x: [x] * 32
+    path, got, aside = merge("first", [(1, of(1.0), 2), (2, of(2.0), 2), (3, None, 2), (4, [1.0] * 16, 2)])
+    assert (got, aside) == ({1: 1.0, 2: 2.0}, [(3, "null"), (4, "width")])
+    _, got, aside = merge("second", [(1, of(5.0), 3), (2, of(6.0), 1), (2, of(float("nan")), 4), (3, of(7.0), 3)], path)
+    assert (got, aside) == ({1: 5.0, 2: 2.0, 3: 7.0}, [(2, "not_finite")])
