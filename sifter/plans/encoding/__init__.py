@@ -81,14 +81,17 @@ def batch_padding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoder_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled vector of every clean document from the pretrained encoder, with its head's class scores.
 
-    Reads the encoder from ``encoder_weights`` and ``piece_vectors``. Texts are
-    cut to 512 pieces, as the encoder knows no later position.
+    Reads the encoder from ``encoder_weights`` and ``piece_vectors``. The
+    encoder knows 512 positions, so longer texts are read in several windows,
+    whose vectors and logits are averaged by their number of pieces.
     """
     docs = clean_posts(spark, data_dir).select("split", "post_id", "label", "text")
-    ids = encoder(spark, data_dir).encode(docs, max_length=MAX_LENGTH).drop("text", "attention_mask")
+    windows = encoder(spark, data_dir).windows(docs, max_length=MAX_LENGTH) \
+        .withColumn("n_pieces", F.greatest("n_pieces", F.lit(1)))
     model = TextEncoder.from_tables(read_table(spark, data_dir, "encoder_weights"),
                                     read_table(spark, data_dir, "piece_vectors"), ATTENTION_HEADS)
-    return model.transform(ids).select("split", "post_id", "label", "vector", "logits",
+    found = model.combine(model.transform(windows), ["split", "post_id", "label"], "n_pieces")
+    return found.select("split", "post_id", "label", "vector", "logits",
                                        prob_of("logits", 1).alias("p1"), argmax("logits").alias("predicted"))
 
 
