@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sifter.llm import public_suffixes
 from sifter.llm.stored import stored, with_columns_of
 
 
@@ -48,6 +49,22 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return best if fits else F.struct(F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict"))
 
 
+def with_site(hosts: DataFrame) -> DataFrame:
+    """Add ``domain``, the registered domain of ``host``, and ``suffix``, the public suffix it lies below.
+
+    User names, ports and a final dot do not count. An IP address is a domain of
+    its own, and all addresses share one suffix.
+    """
+    name = F.regexp_replace("host", r"(?s)^.*@|\.*(:\d*)?\z", "")
+    last, pair = (F.substring_index("__name", ".", -n) for n in (1, 2))
+    address = F.col("__name").rlike(r"^(\d{1,3}(\.\d{1,3}){3}|\[.*\])\z")
+    public = pair.isin(public_suffixes.TWO_LABELS) | last.isin(public_suffixes.ALL_BELOW)
+    return hosts.withColumn("__name", name) \
+        .withColumn("suffix", F.when(address, "[address]").when(public, pair).otherwise(last)) \
+        .withColumn("domain", F.when(address, F.col("__name")).when(F.col("suffix") == pair, F.substring_index("__name", ".", -3))
+                    .otherwise(pair)).drop("__name")
+
+
 def _strength(groups: DataFrame, rate: str) -> float:
     """How many pages the common rate of a level counts for, by the method of moments.
 
@@ -76,8 +93,7 @@ def host_reputation(outcomes: DataFrame, host_col: str = "host", bad_col: str =
     name = F.coalesce(F.col(host_col), F.lit(""))
     hosts = outcomes.groupBy(name.alias("host")).agg(
         F.count(bad_col).alias("n"), F.coalesce(F.sum(bad_col), F.lit(0)).alias("bad"))
-    hosts = stored(hosts.withColumns({"domain": F.substring_index("host", ".", -2),
-                                      "suffix": F.substring_index("host", ".", -1)}), "hosts")
+    hosts = stored(with_site(hosts), "hosts")
     everything = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     prior = F.lit(((everything.bad or 0) + 1) / ((everything.n or 0) + 2))
     above = None
