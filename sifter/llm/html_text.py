@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -42,6 +42,7 @@ _BOILERPLATE_NAMES = frozenset(
     "sponsored subscribe subscription toolbar widget widgets".split())
 _WORD = re.compile(r"[a-z]+")
 _SURE = 50.0
+_NAMED = 3.0
 
 
 @dataclass
@@ -104,22 +105,40 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def costs(block: Block) -> tuple[float, float]:
+def text_shares(found: list[Block]) -> dict[int, float]:
+    """Which part of the page's text each element holds."""
+    held = Counter()
+    for b in found:
+        for element, _, _ in b.path:
+            held[element] += len(b.text)
+    total = sum(len(b.text) for b in found)
+    return {element: n / total for element, n in held.items()}
+
+
+def costs(block: Block, shares: dict[int, float], told: bool) -> tuple[float, float]:
     """What it costs to call a block boilerplate, and to call it content.
 
     The elements around a block decide most, the innermost telling one last.
-    Without one, long texts with few links look like content.
+    Without one, long texts with few links look like content. Length is counted
+    in characters, as not every script puts spaces between words.
+
+    ``told``: whether the page marks its content by an element. If not, a name
+    such as ``has-sidebar`` may belong to a wrapper of the article, so it only
+    adds a cost, the less the more of the page's text the element holds.
     """
-    for _, tag, named in reversed(block.path):
-        if named or tag in _BOILERPLATE_TAGS:
+    inside, extra = any(t in _CONTENT_TAGS for _, t, _ in block.path), 0.0
+    for element, tag, named in reversed(block.path):
+        if tag in _BOILERPLATE_TAGS or tag == "header" and not inside:
             return 0.0, _SURE
+        if named:
+            if told and not (inside and shares[element] > 0.5):
+                return 0.0, _SURE
+            extra = max(extra, _NAMED * (1 - shares[element]))
         if tag in _CONTENT_TAGS:
-            return 6.0, 0.5
-        if tag == "header" and not any(t in _CONTENT_TAGS for _, t, _ in block.path):
-            return 0.0, _SURE
-    words, share = block.text.count(" ") + 1, block.linked / len(block.text)
-    content = min(words / 10, 4.0) * (1 - min(share, 1.0)) + (1.5 if re.fullmatch("h[1-3]", block.path[-1][1] if block.path else "") else 0)
-    return content, 1.0 + 3.0 * min(share, 1.0)
+            return 6.0, 0.5 + extra
+    share = block.linked / len(block.text)
+    content = min(len(block.text) / 60, 4.0) * (1 - min(share, 1.0)) + (1.5 if re.fullmatch("h[1-3]", block.path[-1][1] if block.path else "") else 0)
+    return content, 1.0 + 3.0 * min(share, 1.0) + extra
 
 
 def _closeness(a: Block, b: Block) -> float:
@@ -182,7 +201,8 @@ def main_text(page: str | None) -> str:
         for j in near:
             edges[j, i] = _closeness(found[j], b)
         last[parent] = i
-    keep = minimum_cut([costs(b) for b in found], edges)
+    shares, told = text_shares(found), any(tag in _CONTENT_TAGS for b in found for _, tag, _ in b.path)
+    keep = minimum_cut([costs(b, shares, told) for b in found], edges)
     return "\n\n".join(b.text for b, k in zip(found, keep) if k)
 
 

@@ -28,6 +28,20 @@ def test_main_text():
     assert [main_text(t) for t in (None, "", "<", "<p", "<!-- open", "<nav>x</nav>")][0:2] == ["", ""]
 
 
+def test_pages_without_article_or_main():
+    prose = "many words of plain prose follow one another in this long line of text " * 4
+    menu = "<div class=menu><a href=x>Home</a></div>"
+    chinese = "这是一个为测试而写的很长的段落没有空格" * 8
+    assert main_text(f"<body>{menu}<div><p>{chinese}</p></div><footer>End</footer>") == chinese
+    comments = "<div id=comments><p>Nice one</p><p>I like it</p></div>"
+    wrapped = f"<body><div class='has-sidebar'>{menu}<div><p>{prose}</p><p>Yes.</p><p>{prose}</p></div>{comments}</div>"
+    assert main_text(wrapped).split("\n\n") == [prose.strip(), "Yes.", prose.strip()]
+    widgets = "".join(f"<div class='text-widget'><p>{i} {prose}</p></div>" for i in range(4))
+    assert main_text(f"<body>{menu}{widgets}").split("\n\n") == [f"{i} {prose}".strip() for i in range(4)]
+    inner = f"<body><article><div class='has-sidebar'><p>{prose}</p><div class=ad>Buy</div></div></article>"
+    assert main_text(inner) == prose.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     unary = [(3.0, 1.0), (0.5, 1.0), (2.0, 0.0), (0.0, 4.0), (1.0, 2.0)]
     edges = {(0, 1): 1.0, (1, 2): 0.7, (2, 3): 0.4, (3, 4): 1.0, (0, 4): 0.3}
