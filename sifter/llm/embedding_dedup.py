@@ -75,7 +75,7 @@ def _compare(cells: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                    least_cosine: float = 0.98, tables: int = 16, bits: int = 12, seed: int = 7,
+                    least_cosine: float = 0.98, tables: int = 24, bits: int = 12, seed: int = 7,
                     block_rows: int = 1024) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
@@ -88,7 +88,7 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     others; their own ``component_id`` may be null. Other columns are not read.
 
     At a cosine of 0.98 two vectors share a table's bucket with probability
-    0.45; all 16 tables miss a pair once in 15,000. Buckets of more than
+    0.45; all 24 tables miss a pair once in 1.7 million. Buckets of more than
     ``block_rows`` vectors are compared block by block, each pair of blocks in
     a task of its own.
     """

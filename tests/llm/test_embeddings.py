@@ -38,7 +38,7 @@ def test_links_and_components(spark):
     want = {i: (int(near[i].sum()), root[i]) for i in range(len(rows))} | {i: (0, i) for i, *_ in ODD}
     table = spark.createDataFrame(rows + ODD, SCHEMA).withColumn("links", F.lit("x"))
     for block_rows in (1024, 4):  # the second cuts buckets into blocks
-        got = near_duplicates(table, tables=24, block_rows=block_rows).collect()
+        got = near_duplicates(table, block_rows=block_rows).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want
         assert all(r.kept == (r.vec_id == r.component_id) for r in got) and len(got) == len(want)
     assert near_duplicates(table.limit(0)).count() == 0
