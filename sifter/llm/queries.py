@@ -16,6 +16,7 @@ from sifter.llm import (
     packing,
     simhash,
     substring_dedup,
+    suffix_dedup,
     url_reputation,
     warc,
 )
@@ -35,6 +36,12 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
                       F.sha2(F.regexp_replace(words, "^ | $", "").cast("binary"), 256).alias("kept_sha256"), "removed")
 
 
+def strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes kept of each document after strings of 50 bytes or more that an earlier document has are cut."""
+    return suffix_dedup.cut_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"), window=50).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, beside its source's size and target."""
     mix = mixing.mix(_table(spark, folder, "documents").select("doc_id", "text", "source"), F.array("source"))

@@ -27,70 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sifter.llm.rolling import BASES, BYTE_VALUES, Rolling, smallest_of, text_slices
 from sifter.llm.stored import stored, with_columns_of
 
-_SLICE_BYTES = 2 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_rng = np.random.default_rng(20_240_229)
-_BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
-_BASES = [int(b) | 1 for b in _rng.integers(2**62, 2**64, 3, dtype=np.uint64)]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 output bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class _Rolling:
-    """Hashes of any stretches of a sequence, from one running sum (arithmetic modulo 2**64)."""
-
-    _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def __init__(self, values: np.ndarray, base: int):
-        up, self.down = self._table(base, len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * up[:len(values)], out=self.sums[1:])
-
-    @classmethod
-    def _table(cls, base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-        have = cls._powers.get(base)
-        if have is None or len(have[0]) < n:
-            size = 1 << max(n, 1 << 16).bit_length()
-            tables = []
-            for b in (base, pow(base, -1, 2**64)):
-                t = np.full(size, b, dtype=np.uint64)
-                t[0] = 1
-                tables.append(np.cumprod(t))
-            have = cls._powers[base] = tuple(tables)
-        return have
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[end] - self.sums[start]) * self.down[start])
-
-
-def _smallest_of(x: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each run of ``width`` neighbours."""
-    have, out = 1, x
-    while have < width:
-        step = min(have, width - have)
-        out = np.minimum(out[:len(out) - step], out[step:])
-        have += step
-    return out
-
-
-def _text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, bytes and row bounds of slices of whole texts of a few megabytes."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
-    row = 0
-    while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES)) - 1)
-        yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
-        row = stop
 
 
 class _Edges:
@@ -107,18 +48,18 @@ class _Edges:
         start, end = np.flatnonzero(begins[:len(data)]), np.flatnonzero(ends)
         self.row = np.searchsorted(bounds, start, side="right") - 1
         self.first_word = np.searchsorted(start, bounds[:-1])
-        values = _Rolling(_BYTE[data], _BASES[0]).of(start, end)
+        values = Rolling(BYTE_VALUES[data], BASES[0]).of(start, end)
         n = len(start) - window + 1
         if n <= 0:
             self.at = self.anchor = np.empty(0, dtype=np.int64)
             return
-        self.window, self.hashes = window, _Rolling(values, _BASES[1])
+        self.window, self.hashes = window, Rolling(values, BASES[1])
         short = max(1, window // 3)
         places = np.arange(len(start) - short + 1)
-        runs = _Rolling(values, _BASES[2]).of(places, places + short)
+        runs = Rolling(values, BASES[2]).of(places, places + short)
         whole = self.row[:n] == self.row[window - 1:]
         self.at = np.flatnonzero(whole)
-        self.anchor = _smallest_of(runs, window - short + 1)[self.at]
+        self.anchor = smallest_of(runs, window - short + 1)[self.at]
 
     def paths(self) -> tuple[np.ndarray, ...]:
         """Row, first word, number of edges, anchor and hash of each path."""
@@ -139,7 +80,7 @@ def _paths(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in _text_slices(batch.column(2)):
+            for first, data, bounds in text_slices(batch.column(2)):
                 row, at, count, anchor, path = _Edges(data, bounds, window).paths()
                 rows = pa.array(first + row)
                 yield pa.RecordBatch.from_arrays(
@@ -156,7 +97,7 @@ def _single_edges(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column(3)
-            for first, data, bounds in _text_slices(batch.column(2)):
+            for first, data, bounds in text_slices(batch.column(2)):
                 edges = _Edges(data, bounds, window)
                 if not len(edges.at):
                     continue
