@@ -11,6 +11,7 @@ from sifter.llm import (
     embedding_dedup,
     html_text,
     language_id,
+    lexical_search,
     mixing,
     neighbour_graph,
     packing,
@@ -98,6 +99,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbour_graph.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test passages."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html")) \

@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,7 @@ def _words(s: np.ndarray) -> np.ndarray:
 
 def _directly_sorted(places: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     """``places`` in the order of their next ``depth`` symbols, word by word, going on only where words tie."""
-    places = places[np.argsort(words[places], kind="stable")]
+    places = places[np.argsort(words[places])]
     group = np.cumsum(np.append(0, words[places[1:]] != words[places[:-1]])) if len(places) else places
     for at in range(_PACKED, depth, _PACKED):
         tied = np.zeros(len(places), dtype=bool)
@@ -68,7 +69,8 @@ def _directly_sorted(places: np.ndarray, words: np.ndarray, depth: int) -> np.nd
             break
         some, owner = places[slots], group[slots]
         word = np.where(some + at < len(words), words[np.minimum(some + at, len(words) - 1)], np.uint64(0))
-        order = np.lexsort((word, owner))
+        order = np.argsort(word)
+        order = order[np.argsort(owner[order], kind="stable")]
         places[slots], word = some[order], word[order]
         new = np.append(True, (owner[1:] != owner[:-1]) | (word[1:] != word[:-1]))
         group[slots] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))] + len(places)
@@ -101,7 +103,7 @@ def suffix_array(s: np.ndarray, depth: int) -> np.ndarray:
         before = before[before >= 0]
         before = before[s[before] > c]
         symbol = s[before]
-        order = np.argsort(symbol, kind="stable")
+        order = np.argsort(symbol.astype(np.uint16), kind="stable")
         out[_slots(free, symbol[order])] = before[order]
         free += np.bincount(symbol, minlength=257)
     return out
@@ -115,6 +117,8 @@ def _slots(start: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 def first_owners(pieces: list[bytes], owners: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For every string of ``window`` bytes in the pieces: its piece, and the smallest owner of an equal string."""
+    if not pieces:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     length = np.fromiter(map(len, pieces), np.int64, len(pieces))
     ends = np.cumsum(length + 1) - 1
     s = np.frombuffer(b"\0".join([*pieces, b""]), dtype=np.uint8).astype(np.int64) + 1
@@ -222,8 +226,15 @@ def _sorted_firsts(pieces: DataFrame, window: int) -> DataFrame:
     """
 
     def solved(table: pa.Table) -> pa.RecordBatch:
-        lo, hi = table["lo"].to_numpy(), table["hi"].to_numpy()
-        piece, first = first_owners(table["piece"].to_pylist(), lo, window)
+        lo, hi, anchor = (table[k].to_numpy() for k in ("lo", "hi", "anchor"))
+        new = np.append(True, np.diff(anchor) != 0)
+        met = np.flatnonzero(~(new & np.append(new[1:], True)))  # a lone piece has all its strings to itself
+        piece, first = first_owners(table["piece"].take(pa.array(met)).to_pylist(), lo[met], window)
+        n = pa.compute.binary_length(table["piece"]).to_numpy() - window + 1
+        n[met] = 0
+        piece, first = np.append(met[piece], np.repeat(np.arange(len(lo)), n)), np.append(first, np.repeat(lo, n))
+        order = np.argsort(piece, kind="stable")
+        piece, first = piece[order], first[order]
         head = np.flatnonzero(np.append(True, (np.diff(piece) != 0) | (np.diff(first) != 0)))
         start = np.searchsorted(piece, np.arange(len(lo)))
         at, n = head - start[piece[head]], np.diff(np.append(head, len(piece)))
