@@ -176,7 +176,7 @@ class MultiIndex:
         visitors = visits.groupBy("c1", "c2").agg(F.count("*").alias("visitors"))
         groups = visits.join(F.broadcast(visitors), ["c1", "c2"]).withColumn("group", group).groupBy("c1", "c2", "group") \
             .agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors"))
-        return _best(groups.join(self.blocks, ["c1", "c2"]).select("anchors", "rows")
+        return _best(groups.hint("merge").join(self.blocks, ["c1", "c2"]).select("anchors", "rows")
                      .mapInArrow(run, "anchor long, window int, id long, score long"), k)
 
 

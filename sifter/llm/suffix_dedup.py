@@ -6,8 +6,10 @@ can't be sorted in one place, so the corpus is dealt into many small ones:
 1. Each text is cut into pieces. All strings of ``window`` bytes that share
    their smallest hashed 16-byte run (the anchor) and follow each other are one
    piece, so equal strings of any two documents lie in pieces of one anchor.
-2. Anchors that one document alone has drop out, with most of the corpus.
-3. The distinct pieces of an anchor meet in one task, which sorts their
+2. Anchors that one document alone has drop out, with most of the corpus. An
+   anchor with one distinct piece leaves nothing to sort: all its strings start
+   in the piece's first document.
+3. Otherwise the distinct pieces of an anchor meet in one task, which sorts their
    suffixes in two stages: suffixes smaller than their successor directly, all
    others by scanning the buckets of the first ones. Neighbours with a common
    prefix of ``window`` bytes are equal strings; the smallest id among them is
@@ -163,11 +165,11 @@ def _cut(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray,
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
-    """Pieces of every text: ``id``, ``copy``, ``at``, ``n``, ``anchor``, ``apart``.
+    """Pieces of every text: ``id``, ``copy``, ``at``, ``n``, ``anchor``, ``mark`` (a hash of the piece), ``known``, ``apart``.
 
-    An anchor that several documents of a slice have is known to be shared. Only
-    one of its rows (``apart`` = 0) has to meet other slices, all further ones
-    carry an ``apart`` of their own and so are dealt to any task.
+    An anchor that several documents of a slice have is ``known`` to be shared.
+    Only one of its rows has to meet other slices; all further ones carry an
+    ``apart`` of their own and so are dealt to any task.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,20 +179,21 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
                 row, at, count, anchor = _cut(data, bounds, window)
                 if not len(row):
                     continue
-                owner = ids[top + row]
+                start, owner = bounds[row] + at, ids[top + row]
+                mark = Rolling(BYTE_VALUES[data], BASES[1]).of(start, start + count + window - 1).view(np.int64)
                 order = np.lexsort((owner, anchor))
                 head = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
                 size = np.diff(np.append(head, len(order)))
-                shared = owner[order][head] != owner[order][head + size - 1]
-                apart = np.where(np.repeat(shared, size), np.arange(len(order)) - np.repeat(head, size), 0)
-                rows = pa.array(top + row[order])
+                known, apart = np.empty(len(order), dtype=bool), np.empty(len(order), dtype=np.int32)
+                known[order] = np.repeat(owner[order][head] != owner[order][head + size - 1], size)
+                apart[order] = np.arange(len(order)) - np.repeat(head, size)
+                rows = pa.array(top + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at[order].astype(np.int32)),
-                     pa.array(count[order].astype(np.int16)), pa.array(anchor[order]),
-                     pa.array(np.where(np.repeat(shared, size) & (apart == 0), -1, apart).astype(np.int32))],
-                    ["id", "copy", "at", "n", "anchor", "apart"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int16)),
+                     pa.array(anchor), pa.array(mark), pa.array(known), pa.array(np.where(known, apart, 0))],
+                    ["id", "copy", "at", "n", "anchor", "mark", "known", "apart"])
 
-    return texts.mapInArrow(run, "id long, copy int, at int, n short, anchor long, apart int")
+    return texts.mapInArrow(run, "id long, copy int, at int, n short, anchor long, mark long, known boolean, apart int")
 
 
 def _piece_texts(texts: DataFrame, window: int) -> DataFrame:
@@ -283,12 +286,13 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, window: int) -
     """
     texts = _keyed(docs, id_col, text_col).where("id IS NOT NULL")
     met = Window.partitionBy("anchor", "apart")
-    pieces = _pieces(texts, window)
-    apart = F.when(F.col("apart") > 0, F.col("apart")).otherwise(0)
-    shared = pieces.select("id", "copy", "at", "n", "anchor", (F.col("apart") != 0).alias("known"), apart.alias("apart")) \
-        .withColumns({"lo": F.min("id").over(met), "hi": F.max("id").over(met), "seen": F.max("known").over(met)}) \
-        .where("seen OR lo < hi")
-    listed = shared.groupBy("id", "copy").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("pieces"))
+    several = F.min("mark").over(met) != F.max("mark").over(met)
+    shared = stored(_pieces(texts, window).withColumns({"lo": F.min("id").over(met), "hi": F.max("id").over(met),
+                                                        "seen": F.max("known").over(met), "several": several})
+                    .where("seen OR lo < hi AND (several OR lo < id)")
+                    .select("id", "copy", "at", "n", F.when(F.expr("seen OR several"), F.col("anchor")).alias("anchor")), "shared-pieces")
+    same = shared.where("anchor IS NULL").select("id", "copy", "at", "n")  # the anchor's only piece, met before
+    listed = shared.where("anchor IS NOT NULL").groupBy("id", "copy").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("pieces"))
     found = stored(_piece_texts(texts.join(listed, ["id", "copy"]).select("id", "copy", "text", "pieces"), window), "pieces")
     distinct = stored(found.groupBy("anchor", "mark").agg(
         F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("piece").alias("piece")), "distinct-pieces")
@@ -296,9 +300,10 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, window: int) -
     few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     firsts = stored(_sorted_firsts(few, window).unionByName(
         _counted_firsts(distinct.join(crowded, "anchor", "left_semi"), window)), "first-documents")
-    return found.select("id", "copy", F.col("at").alias("place"), "anchor", "mark").join(firsts, ["anchor", "mark"]) \
+    sorted_ones = found.select("id", "copy", F.col("at").alias("place"), "anchor", "mark").join(firsts, ["anchor", "mark"]) \
         .select("id", "copy", "place", F.explode("runs").alias("run")).where("run.first < id") \
         .select("id", "copy", (F.col("place") + F.col("run.at")).alias("at"), F.col("run.n").alias("n"))
+    return sorted_ones.unionByName(same)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
