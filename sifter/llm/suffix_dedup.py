@@ -79,19 +79,24 @@ def _directly_sorted(places: np.ndarray, words: np.ndarray, depth: int) -> np.nd
     return places
 
 
-def suffix_array(s: np.ndarray, depth: int) -> np.ndarray:
-    """Places of ``s`` in the order of their suffixes, of which at least ``depth`` symbols count.
+def suffix_array(s: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """``wanted`` and some other places of ``s`` in the order of their suffixes, of which at least ``depth`` symbols count.
 
-    ``s`` holds symbols from 0 to 256 and ends with a 0.
+    ``s`` holds symbols from 0 to 256; a 0 ends each piece. ``wanted`` marks
+    places at the beginning of pieces. Beside them, only those are sorted that
+    the second stage needs: up to the next suffix smaller than its successor.
     """
     first, last = _same_runs(s)
-    after = np.append(s, -1)[last + 1]
-    small = after > s
-    size = np.bincount(s, minlength=257)
+    small = np.append(s, -1)[last + 1] > s
+    place = np.arange(len(s))
+    before = np.maximum.accumulate(np.where(wanted, place, -1))
+    settled = np.maximum.accumulate(np.where(small, place, -1))
+    kept = wanted | (s == 0) | (before >= 0) & (np.append(-1, settled[:-1]) < before)
+    size = np.bincount(s[kept], minlength=257)
     start = np.concatenate([[0], np.cumsum(size)])
-    direct = _directly_sorted(np.flatnonzero(small), _words(s), depth)
+    direct = _directly_sorted(np.flatnonzero(small & kept), _words(s), depth)
     split = start[1:] - np.bincount(s[direct], minlength=257)  # a bucket's directly sorted suffixes come last
-    out = np.empty(len(s), dtype=np.int64)
+    out = np.empty(start[-1], dtype=np.int64)
     out[_slots(split, s[direct])] = direct
     free = start[:-1].copy()
     out[0], free[0] = len(s) - 1, 1
@@ -102,8 +107,7 @@ def suffix_array(s: np.ndarray, depth: int) -> np.ndarray:
             back = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
             out[start[c]:split[c]] = (np.repeat(ends, runs) - back)[np.argsort(back, kind="stable")]
         before = out[start[c]:start[c + 1]] - 1
-        before = before[before >= 0]
-        before = before[s[before] > c]
+        before = before[(before >= 0) & kept[before] & (s[before] > c)]
         symbol = s[before]
         order = np.argsort(symbol.astype(np.uint16), kind="stable")
         out[_slots(free, symbol[order])] = before[order]
@@ -126,8 +130,9 @@ def first_owners(pieces: list[bytes], owners: np.ndarray, window: int) -> tuple[
     s = np.frombuffer(b"\0".join([*pieces, b""]), dtype=np.uint8).astype(np.int64) + 1
     s[ends] = 0
     piece = np.repeat(np.arange(len(pieces)), length + 1)
-    places = suffix_array(s, window)
-    places = places[places + window <= ends[piece[places]]]
+    whole = np.arange(len(s)) + window <= ends[piece]
+    places = suffix_array(s, window, whole)
+    places = places[whole[places]]
     words, a, b = _words(s), places[:-1], places[1:]
     alike = np.ones(len(a), dtype=bool)  # common prefix of neighbours: whole words, then what is left
     for at in range(0, window - _PACKED + 1, _PACKED):
@@ -140,8 +145,6 @@ def first_owners(pieces: list[bytes], owners: np.ndarray, window: int) -> tuple[
     if len(places):
         head = np.flatnonzero(np.append(True, ~alike))
         first[places] = np.repeat(np.minimum.reduceat(owners[piece[places]], head), np.diff(np.append(head, len(places))))
-    whole = np.zeros(len(s), dtype=bool)
-    whole[places] = True
     return piece[whole], first[whole]
 
 

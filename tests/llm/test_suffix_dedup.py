@@ -76,6 +76,6 @@ def test_suffixes_come_in_order():
     rng = random.Random(5)
     for _ in range(300):
         s = [rng.randrange(rng.choice([2, 4, 257])) for _ in range(rng.randrange(50))] + [0]
-        assert suffix_array(np.array(s), len(s)).tolist() == sorted(range(len(s)), key=lambda k: s[k:])
+        assert suffix_array(np.array(s), len(s), np.ones(len(s), dtype=bool)).tolist() == sorted(range(len(s)), key=lambda k: s[k:])
     piece, first = first_owners([b"abcd", b"", b"bcd", b"xbc"], np.array([3, 9, 1, 2]), 2)
     assert list(zip(piece.tolist(), first.tolist())) == [(0, 3), (0, 1), (0, 1), (2, 1), (2, 1), (3, 2), (3, 1)]
