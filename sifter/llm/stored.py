@@ -6,7 +6,7 @@ neither a lost executor nor a second use recomputes what produced them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.session import scratch_path
@@ -19,6 +19,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's JVM has collected the plans that wrote them,
+    which with a large heap can be long after. Worth it after steps that
+    shuffled more than the job's input.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def with_columns_of(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` without the columns that a result is about to add (names compare without case)."""
     taken = {n.lower() for n in names}

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.llm.rolling import BASES, BYTE_VALUES, Rolling, smallest_of, text_slices
-from sifter.llm.stored import stored, with_columns_of
+from sifter.llm.stored import free_shuffles, stored, with_columns_of
 
 #: Longest piece, in strings; a text of one repeated letter would else be a single piece.
 _PIECE = 1024
@@ -200,10 +200,15 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _piece_texts(texts: DataFrame, window: int) -> DataFrame:
-    """The bytes of the listed ``pieces`` of each text; null where an earlier row of the slice has the same."""
+    """The listed ``pieces`` of each text.
+
+    For each distinct piece of a slice, the row with the smallest id has its
+    bytes and the largest id (``hi``) that has it there.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for top, data, bounds in text_slices(batch.column(2)):
                 part = batch.column(3).slice(top, len(bounds) - 1)
                 flat = part.flatten()
@@ -211,24 +216,29 @@ def _piece_texts(texts: DataFrame, window: int) -> DataFrame:
                 start = bounds[row] + flat.field("at").to_numpy()
                 end = start + flat.field("n").to_numpy() + window - 1
                 mark = Rolling(BYTE_VALUES[data], BASES[1]).of(start, end).view(np.int64)
-                keys, text = set(), data.tobytes()
-                pieces: list[bytes | None] = []
-                for key, a, b in zip(zip(flat.field("anchor").to_pylist(), mark.tolist()), start.tolist(), end.tolist()):
-                    pieces.append(None if key in keys else text[a:b])
-                    keys.add(key)
+                anchor, owner, text = flat.field("anchor").to_numpy(), ids[top + row], data.tobytes()
+                order = np.lexsort((owner, mark, anchor))
+                head = np.flatnonzero(np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(mark[order]) != 0)))
+                first, last = order[head], order[np.append(head[1:], len(order)) - 1]
+                told = np.zeros(len(order), dtype=bool)
+                told[first] = True
+                hi = owner.copy()
+                hi[first] = owner[last]
+                pieces = [text[a:b] if t else None for a, b, t in zip(start.tolist(), end.tolist(), told.tolist())]
                 rows = pa.array(top + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), flat.field("at"), flat.field("anchor"),
-                     pa.array(mark), pa.array(pieces, pa.binary())], ["id", "copy", "at", "anchor", "mark", "piece"])
+                     pa.array(mark), pa.array(hi), pa.array(pieces, pa.binary())], ["id", "copy", "at", "anchor", "mark", "hi", "piece"])
 
-    return texts.mapInArrow(run, "id long, copy int, at int, anchor long, mark long, piece binary")
+    return texts.mapInArrow(run, "id long, copy int, at int, anchor long, mark long, hi long, piece binary")
 
 
 def _sorted_firsts(pieces: DataFrame, window: int) -> DataFrame:
     """First documents of the strings of each piece, as ``runs`` of strings with the same one.
 
     ``pieces`` come ordered by anchor. Suffixes are sorted for some anchors at a
-    time, never for a part of one.
+    time, never for a part of one. Pieces of an anchor with too many ``ways`` to
+    go on come back as they are, without runs.
     """
 
     def solved(table: pa.Table) -> pa.RecordBatch:
@@ -251,12 +261,17 @@ def _sorted_firsts(pieces: DataFrame, window: int) -> DataFrame:
         rows, count = np.unique(owner, return_counts=True)
         lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), runs)
         keys = table.select(["anchor", "mark"]).take(pa.array(rows)).combine_chunks()
-        return pa.RecordBatch.from_arrays([*(keys[k].combine_chunks() for k in ("anchor", "mark")), lists], ["anchor", "mark", "runs"])
+        none = pa.nulls(len(rows), pa.int64())
+        return pa.RecordBatch.from_arrays([*(keys[k].combine_chunks() for k in ("anchor", "mark")), none, none, pa.nulls(len(rows), pa.binary()), lists],
+                                          columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
+            crowded = pa.compute.greater(batch.column(5), _SORTED_PIECES)
+            unsorted = batch.filter(crowded)
+            yield pa.RecordBatch.from_arrays([*unsorted.columns[:5], pa.nulls(len(unsorted), lists_of)], columns)
+            held.append(batch.filter(pa.compute.invert(crowded)))
             if sum(b.nbytes for b in held) < _CHUNK_BYTES:
                 continue
             table = pa.Table.from_batches(held)
@@ -268,8 +283,10 @@ def _sorted_firsts(pieces: DataFrame, window: int) -> DataFrame:
         if held:
             yield solved(pa.Table.from_batches(held))
 
-    return pieces.select("anchor", "mark", "lo", "hi", "piece") \
-        .mapInArrow(run, "anchor long, mark long, runs array<struct<at:int,n:int,first:long>>")
+    columns = ["anchor", "mark", "lo", "hi", "piece", "runs"]
+    lists_of = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("first", pa.int64())]))
+    return pieces.select("anchor", "mark", "lo", "hi", "piece", "ways") \
+        .mapInArrow(run, "anchor long, mark long, lo long, hi long, piece binary, runs array<struct<at:int,n:int,first:long>>")
 
 
 def _counted_firsts(pieces: DataFrame, window: int) -> DataFrame:
@@ -294,15 +311,18 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, window: int) -
                                                         "seen": F.max("known").over(met), "several": several})
                     .where("seen OR lo < hi AND (several OR lo < id)")
                     .select("id", "copy", "at", "n", F.when(F.expr("seen OR several"), F.col("anchor")).alias("anchor")), "shared-pieces")
+    free_shuffles(docs.sparkSession)
     same = shared.where("anchor IS NULL").select("id", "copy", "at", "n")  # the anchor's only piece, met before
     listed = shared.where("anchor IS NOT NULL").groupBy("id", "copy").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("pieces"))
     found = stored(_piece_texts(texts.join(listed, ["id", "copy"]).select("id", "copy", "text", "pieces"), window), "pieces")
-    distinct = stored(found.groupBy("anchor", "mark").agg(
-        F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("piece").alias("piece")), "distinct-pieces")
-    crowded = distinct.groupBy("anchor").agg(F.count("*").alias("ways")).where(F.col("ways") > _SORTED_PIECES).select("anchor")
-    few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    firsts = stored(_sorted_firsts(few, window).unionByName(
-        _counted_firsts(distinct.join(crowded, "anchor", "left_semi"), window)), "first-documents")
+    free_shuffles(docs.sparkSession)
+    distinct = found.where("piece IS NOT NULL").repartition("anchor").groupBy("anchor", "mark") \
+        .agg(F.min("id").alias("lo"), F.max("hi").alias("hi"), F.first("piece").alias("piece")) \
+        .withColumn("ways", F.count("*").over(Window.partitionBy("anchor"))).sortWithinPartitions("anchor")
+    tried = stored(_sorted_firsts(distinct, window), "first-documents")
+    free_shuffles(docs.sparkSession)
+    firsts = tried.where("runs IS NOT NULL").select("anchor", "mark", "runs") \
+        .unionByName(_counted_firsts(tried.where("runs IS NULL"), window))
     sorted_ones = found.select("id", "copy", F.col("at").alias("place"), "anchor", "mark").join(firsts, ["anchor", "mark"]) \
         .select("id", "copy", "place", F.explode("runs").alias("run")).where("run.first < id") \
         .select("id", "copy", (F.col("place") + F.col("run.at")).alias("at"), F.col("run.n").alias("n"))
