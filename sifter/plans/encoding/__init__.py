@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.scores import argmax, prob_of
 from sifter.operators import batching as B
 from sifter.operators.encoder import TextEncoder
+from sifter.operators.fine_tuning import FineTuner, TuneConfig
 from sifter.operators.wordpiece import WordPiece
 from sifter.plans.corpus import clean_posts
+from sifter.session import scratch_path
 from sifter.sources import post_vectors as PV
 from sifter.sources.tables import read_table
 
@@ -95,6 +100,31 @@ def encoder_score(spark: SparkSession, data_dir: str) -> DataFrame:
                                        prob_of("logits", 1).alias("p1"), argmax("logits").alias("predicted"))
 
 
+def fine_tune_encoder(spark: SparkSession, data_dir: str, cfg: TuneConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """Dev scores after the top encoder layers and the head were tuned on train posts, with early stopping on dev.
+
+    Reads the encoder from ``encoder_weights`` and ``piece_vectors`` and whole
+    texts, long ones in several windows. The weights of the best epoch, in the
+    layout of ``encoder_weights``, and the training log are written below
+    ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "tuned-encoder")
+    docs = clean_posts(spark, data_dir).where(F.col("split").isin("train", "dev")).select("split", "post_id", "label", "text")
+    pieces = F.greatest("n_pieces", F.lit(1))
+    windows = encoder(spark, data_dir).windows(docs, max_length=MAX_LENGTH) \
+        .withColumn("weight", pieces / F.sum(pieces).over(Window.partitionBy("split", "post_id")))
+    model = TextEncoder.from_tables(read_table(spark, data_dir, "encoder_weights"),
+                                    read_table(spark, data_dir, "piece_vectors"), ATTENTION_HEADS)
+    tuner = FineTuner(model, windows, cfg or TuneConfig())
+    tuned = tuner.fit()
+    rows = [(name, i, row.tolist()) for name, m in sorted(tuned.w.items()) for i, row in enumerate(np.atleast_2d(m))]
+    spark.createDataFrame(rows, "tensor string, row long, weights array<float>").write.parquet(os.path.join(out_dir, "weights"))
+    log = [(e["epoch"], e["train_loss"], e["val_loss"]) for e in tuned.log]
+    spark.createDataFrame(log, "epoch int, train_loss double, val_loss double").write.parquet(os.path.join(out_dir, "log"))
+    return tuner.scores(tuned.w, "dev").select("post_id", "label", "logits", prob_of("logits", 1).alias("p1"),
+                                               argmax("logits").alias("predicted"))
+
+
 def merge_post_vectors(spark: SparkSession, data_dir: str, current_path: str | None = None,
                        merged_path: str | None = None, aside_path: str | None = None) -> DataFrame:
     """Upsert the folder's vectors into a stored table and write the unusable rows with their reason.
