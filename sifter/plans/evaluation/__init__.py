@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sifter.functions.scores import softmax
 from sifter.functions.text import tokens
 from sifter.operators import metrics as M
+from sifter.operators.intervals import with_intervals
+from sifter.operators.isotonic import calibrate, fit_isotonic
 from sifter.operators.ordering import with_running
 from sifter.plans.corpus import clean_posts
 from sifter.sources import scores as S
@@ -240,3 +242,39 @@ def term_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("label") == label) & (F.col("predicted") == predicted)).alias(name)
         for name, (label, predicted) in cells.items()])
     return counts.withColumn("error_rate", F.expr("(fp + fn) / (tp + fp + fn + tn)"))
+
+
+def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 metrics of each run by language and day, with all subtotals.
+
+    The rows are counted once by run, language and day; the levels add up these
+    counts. Posts without a language are a group of their own.
+    """
+    rows = full_predictions(clean_posts(spark, data_dir), S.read_scores(spark, data_dir)) \
+        .withColumn("day", F.to_date("posted_at"))
+    pred, label = F.col("predicted") == 1, F.col("label") == 1
+    counted = rows.groupBy("run", "lang", "day").agg(
+        F.count("*").alias("n"), F.count_if(pred & label).alias("tp"), F.count_if(pred & ~label).alias("fp"),
+        F.count_if(label & ~pred).alias("fn"))
+    run, lang, day = F.col("run"), F.col("lang"), F.col("day")
+    sums = counted.groupingSets([[run], [run, lang], [run, day], [run, lang, day]], run, lang, day).agg(
+        F.grouping_id().alias("left_out"), *[F.sum(c).alias(c) for c in ("n", "tp", "fp", "fn")])
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    level = F.element_at(F.array(*map(F.lit, ("lang_day", "lang", "day", "all"))), (F.col("left_out") + 1).cast("int"))
+    return sums.select("run", level.alias("level"), "lang", "day", "n", "tp", "fp", "fn",
+                       M.safe_ratio(tp, tp + fp).alias("precision"), M.safe_ratio(tp, tp + fn).alias("recall"),
+                       M.safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 precision, recall and F1 of each run on dev with their 95% confidence intervals."""
+    rows = dev_eval(spark, data_dir)
+    sizes = rows.groupBy("run").agg(F.count("*").alias("n"))
+    return with_intervals(M.class_counts(rows, RUN, classes=(1,)).join(sizes, "run"), "run")
+
+
+def calibrated_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 scores of test posts as probabilities, by isotonic regression on each run's dev rows."""
+    scores = S.read_scores(spark, data_dir)
+    test = S.with_predictions(scores.where(F.col("split") == "test")).select("run", "post_id", "p1")
+    return calibrate(test, fit_isotonic(S.dev_rows(scores), "run"), "run")
