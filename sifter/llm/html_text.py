@@ -40,35 +40,58 @@ _BOILERPLATE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
     "promoted promotion recommended related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget widgets".split())
+#: Those of them that mark what readers wrote.
+_READER_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
 _WORD = re.compile(r"[a-z]+")
 _SURE = 50.0
 _NAMED = 3.0
+_LONG = 60
+_FAR = 50
+
+
+@dataclass
+class Element:
+    """A block element; ``parent`` is its number, -1 for none. ``text`` counts the characters in it."""
+
+    parent: int
+    depth: int
+    tag: str
+    names: frozenset[str]
+    text: int = 0
 
 
 @dataclass
 class Block:
-    """A stretch of text without a block element inside. ``path`` names the elements around it."""
+    """A stretch of text without a block element inside; ``element`` is the number of the one around it."""
 
-    path: tuple[tuple[int, str, bool], ...]
+    element: int
     text: str
     linked: int
 
 
-def blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, with references decoded and white space runs as one space."""
+def blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of a page in order, with references decoded and white space runs as one space, and its elements."""
     out: list[Block] = []
-    stack: list[tuple[int, str, bool]] = []
+    elements: list[Element] = []
     parts: list[str] = []
-    linked, in_link, count, at = 0, False, 0, 0
+    opened = Counter()
+    inner, linked, in_link, at = -1, 0, False, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(tuple(stack), text, linked))
+            out.append(Block(inner, text, linked))
         parts.clear()
         linked = 0
 
+    def leave() -> str:
+        nonlocal inner
+        tag = elements[inner].tag
+        opened[tag] -= 1
+        inner = elements[inner].parent
+        return tag
+
     def say(text: str) -> None:
         nonlocal linked
         parts.append(text)
@@ -90,65 +113,101 @@ def blocks(page: str) -> list[Block]:
             continue
         close()
         if ends:
-            if any(name == tag for _, name, _ in stack):
-                while stack.pop()[1] != tag:
+            if opened[tag]:
+                while leave() != tag:
                     pass
         elif tag not in _VOID:
-            if stack and stack[-1][1] == "p" or tag in _ENDS_PARAGRAPH and stack and stack[-1][1] == tag:
-                stack.pop()
+            if inner >= 0 and (elements[inner].tag == "p" or tag in _ENDS_PARAGRAPH and elements[inner].tag == tag):
+                leave()
             names = " ".join(filter(None, (x for found in _NAMES.findall(m[4]) for x in found))).lower()
-            count += 1
-            named = tag not in _PAGE_TAGS and not _BOILERPLATE_NAMES.isdisjoint(_WORD.findall(names))
-            stack.append((count, tag, named))
+            marks = frozenset() if tag in _PAGE_TAGS else _BOILERPLATE_NAMES.intersection(_WORD.findall(names))
+            elements.append(Element(inner, elements[inner].depth + 1 if inner >= 0 else 0, tag, marks))
+            opened[tag] += 1
+            inner = len(elements) - 1
     say(page[at:])
     close()
-    return out
+    for b in out:
+        if b.element >= 0:
+            elements[b.element].text += len(b.text)
+    for e in reversed(elements):
+        if e.parent >= 0:
+            elements[e.parent].text += e.text
+    return out, elements
 
 
-def text_shares(found: list[Block]) -> dict[int, float]:
-    """Which part of the page's text each element holds."""
-    held = Counter()
-    for b in found:
-        for element, _, _ in b.path:
-            held[element] += len(b.text)
-    total = sum(len(b.text) for b in found)
-    return {element: n / total for element, n in held.items()}
+def article_start(found: list[Block], elements: list[Element]) -> int:
+    """The number of the block that the article surely has: its headline or first long text; -1 if there is none.
 
-
-def costs(block: Block, shares: dict[int, float], told: bool) -> tuple[float, float]:
-    """What it costs to call a block boilerplate, and to call it content.
-
-    The elements around a block decide most, the innermost telling one last.
-    Without one, long texts with few links look like content. Length is counted
-    in characters, as not every script puts spaces between words.
-
-    ``told``: whether the page marks its content by an element. If not, a name
-    such as ``has-sidebar`` may belong to a wrapper of the article, so it only
-    adds a cost, the less the more of the page's text the element holds.
+    Elements around this block are wrappers, whatever their names say. Parts
+    that readers wrote are no candidates, nor are menus, forms and the like
+    unless the page marks its content inside them.
     """
-    inside, extra = any(t in _CONTENT_TAGS for _, t, _ in block.path), 0.0
-    for element, tag, named in reversed(block.path):
-        if tag in _BOILERPLATE_TAGS or tag == "header" and not inside:
-            return 0.0, _SURE
-        if named:
-            if told and not (inside and shares[element] > 0.5):
-                return 0.0, _SURE
-            extra = max(extra, _NAMED * (1 - shares[element]))
-        if tag in _CONTENT_TAGS:
-            return 6.0, 0.5 + extra
-    share = block.linked / len(block.text)
-    content = min(len(block.text) / 60, 4.0) * (1 - min(share, 1.0)) + (1.5 if re.fullmatch("h[1-3]", block.path[-1][1] if block.path else "") else 0)
-    return content, 1.0 + 3.0 * min(share, 1.0) + extra
-
-
-def _closeness(a: Block, b: Block) -> float:
+    reader, aside, content = [], [], []
+    for e in elements:
+        up = e.parent
+        reader.append(bool(e.names & _READER_NAMES) or up >= 0 and reader[up])
+        content.append(e.tag in _CONTENT_TAGS or up >= 0 and content[up])
+        aside.append(e.tag not in _CONTENT_TAGS and (e.tag in _BOILERPLATE_TAGS or e.tag == "header" and not content[-1] or up >= 0 and aside[up]))
+
+    def rank(i: int) -> tuple:
+        at, long = found[i].element, len(found[i].text) >= _LONG and 2 * found[i].linked <= len(found[i].text)
+        if at < 0:
+            return False, True, not long, i
+        return reader[at] or aside[at], not content[at], not long and elements[at].tag not in ("h1", "h2"), i
+
+    return min(range(len(found)), key=rank, default=-1)
+
+
+def costs(found: list[Block], elements: list[Element]) -> list[tuple[float, float]]:
+    """What it costs to call each block boilerplate, and to call it content.
+
+    The elements around a block decide most. Menus, forms, adverts and what
+    readers wrote are boilerplate with all that is in them, articles too, unless
+    the article starts there. If the page doesn't mark its content by an
+    element, other telling names only add a cost, the less the more of the
+    page's text the element holds. Long texts with few links, paragraphs and
+    headlines look like content. Length is counted in characters, as not every
+    script puts spaces between words.
+    """
+    start, total = article_start(found, elements), sum(len(b.text) for b in found)
+    wrappers, e = set(), found[start].element if start >= 0 else -1
+    while e >= 0:
+        wrappers.add(e)
+        e = elements[e].parent
+    told = any(e.tag in _CONTENT_TAGS and e.text for e in elements)
+    state: list[tuple[bool, bool, float]] = []  # surely boilerplate, in an article, further cost
+    for i, e in enumerate(elements):
+        out, inside, extra = state[e.parent] if e.parent >= 0 else (False, False, 0.0)
+        if i not in wrappers:
+            out |= e.tag in _BOILERPLATE_TAGS or e.tag == "header" and not inside or bool(e.names & _READER_NAMES) or told and bool(e.names)
+            extra = max(extra, _NAMED * (1 - e.text / total)) if e.names and total else extra
+        state.append((out, inside or e.tag in _CONTENT_TAGS, extra))
+    result = []
+    for b in found:
+        out, inside, extra = state[b.element] if b.element >= 0 else (False, False, 0.0)
+        tag, share = elements[b.element].tag if b.element >= 0 else "", min(b.linked / len(b.text), 1.0)
+        if out:
+            result.append((0.0, _SURE))
+        elif inside:
+            result.append((6.0, 0.5 + extra))
+        else:
+            looks = min(len(b.text) / _LONG, 4.0) + (1.5 if tag in ("h1", "h2", "h3") else 1.1 if tag == "p" else 0)
+            result.append((looks * (1 - share), 1.0 + 3.0 * share + extra))
+    return result
+
+
+def _closeness(a: int, b: int, elements: list[Element]) -> float:
     """Weight of an edge: 1 for blocks of one parent, less the more elements lie between them."""
-    shared = 0
-    for x, y in zip(a.path[:-1], b.path[:-1]):
-        if x[0] != y[0]:
-            break
-        shared += 1
-    return 1 / (1 + len(a.path) + len(b.path) - 2 - 2 * shared) if a.path and b.path else 0.5
+    if a < 0 or b < 0:
+        return 0.5
+    a, b, between = elements[a].parent, elements[b].parent, 0
+    while a != b and between < _FAR:
+        if b < 0 or a >= 0 and elements[a].depth >= elements[b].depth:
+            a = elements[a].parent
+        else:
+            b = elements[b].parent
+        between += 1
+    return 1 / (1 + between)
 
 
 def minimum_cut(unary: list[tuple[float, float]], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -191,18 +250,17 @@ def minimum_cut(unary: list[tuple[float, float]], edges: dict[tuple[int, int], f
 
 def main_text(page: str | None) -> str:
     """Content blocks of a page in order, with an empty line between them."""
-    found = blocks(page) if page else []
+    found, elements = blocks(page) if page else ([], [])
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for i, b in enumerate(found):
         near = {i - 1} if i else set()
-        parent = b.path[-2][0] if len(b.path) > 1 else 0
+        parent = elements[b.element].parent if b.element >= 0 else -1
         near |= {last[parent]} if parent in last else set()
         for j in near:
-            edges[j, i] = _closeness(found[j], b)
+            edges[j, i] = _closeness(found[j].element, b.element, elements)
         last[parent] = i
-    shares, told = text_shares(found), any(tag in _CONTENT_TAGS for b in found for _, tag, _ in b.path)
-    keep = minimum_cut([costs(b, shares, told) for b in found], edges)
+    keep = minimum_cut(costs(found, elements), edges)
     return "\n\n".join(b.text for b, k in zip(found, keep) if k)
 
 

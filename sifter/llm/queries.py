@@ -34,7 +34,7 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = substring_dedup.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), window=50)
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed",
-                      F.sha2(F.regexp_replace(words, "^ | $", "").cast("binary"), 256).alias("kept_sha256"), "removed")
+                      F.sha2(F.regexp_replace(words, r"^ | \z", "").cast("binary"), 256).alias("kept_sha256"), "removed")
 
 
 def strings_removed(spark: SparkSession, folder: str) -> DataFrame:

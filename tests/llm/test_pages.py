@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import time
 
 import pytest
 
@@ -42,6 +43,27 @@ def test_pages_without_article_or_main():
     assert main_text(inner) == prose.strip()
 
 
+LONG = "many words of plain prose follow one another in this long line of text"
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<article><h1>News</h1><p>{LONG}</p><section class=comments><h2>Comments</h2>" + f"<p>I say {LONG}</p>" * 5 + "</section></article>", ["News", LONG]),
+    (f"<main><article><h1>News</h1><p>{LONG}</p></article><div id=comments>" + f"<article><p>I say {LONG} {LONG}</p></article>" * 4 + "</div></main>", ["News", LONG]),
+    (f"<body><h1>News</h1><p>{LONG}</p><ol class='comment-list'>" + f"<li><p>I say {LONG} {LONG}</p></li>" * 6 + "</ol></body>", ["News", LONG]),
+    ("<body><p>One line.</p><p>Two lines.</p><p>The end.</p></body>", ["One line.", "Two lines.", "The end."]),
+    (f"<form id=page><nav><a href=x>Home</a></nav><article><p>{LONG}</p></article><aside><article><p>Read this too {LONG}</p></article></aside></form>", [LONG]),
+    (f"<div class='has-comments'><h1>News</h1><p>{LONG}</p></div><footer>End</footer>", ["News", LONG]),
+], ids=["comments-in-article", "comments-as-articles", "comments-without-article", "short-page", "page-in-form", "named-wrapper"])
+def test_reader_comments_go_and_the_article_stays(page, want):
+    assert main_text(page).split("\n\n") == want
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    assert main_text("<div>" * 20_000 + f"<p>{LONG}</p>" + "</span></section>" * 20_000) == LONG
+    assert time.process_time() - start < 2
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     unary = [(3.0, 1.0), (0.5, 1.0), (2.0, 0.0), (0.0, 4.0), (1.0, 2.0)]
     edges = {(0, 1): 1.0, (1, 2): 0.7, (2, 3): 0.4, (3, 4): 1.0, (0, 4): 0.3}
