@@ -8,6 +8,7 @@ first table where it meets, so no list of pairs is needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -75,7 +76,7 @@ def _compare(cells: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                    least_cosine: float = 0.98, tables: int = 24, bits: int = 12, seed: int = 7,
+                    least_cosine: float = 0.98, tables: int | None = None, bits: int | None = None, seed: int = 7,
                     block_rows: int = 1024) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
@@ -87,8 +88,10 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     counted as often as they occur. Rows with a null id count as links of
     others; their own ``component_id`` may be null. Other columns are not read.
 
-    At a cosine of 0.98 two vectors share a table's bucket with probability
-    0.45; all 24 tables miss a pair once in 1.7 million. Buckets of more than
+    ``bits`` hyperplanes cut each table; by default they grow with the logarithm
+    of the largest label, so that buckets don't grow with the table. There are
+    then as many ``tables`` as miss a pair at ``least_cosine`` once in a million.
+    Buckets of more than
     ``block_rows`` vectors are compared block by block, each pair of blocks in
     a task of its own.
     """
@@ -99,6 +102,12 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     points = good.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")) \
         .withColumn("id", F.coalesce("first", -F.abs(F.xxhash64("label", "vector")) - 1))
     points = stored(points, "points")
+    if not bits:
+        largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 1
+        bits = min(30, 3 + largest.bit_length())
+    if not tables:
+        meet = (1 - math.acos(min(max(least_cosine, -1.0), 1.0)) / math.pi) ** bits
+        tables = math.ceil(math.log(1e-6) / math.log1p(-meet)) if meet < 1 else 1
     marked = stored(_signed(points.select("label", "id", "copies", "vector"), tables, bits, seed), "marked")
     keys = ["label", "width", "table", "mark"]
     buckets = marked.select("label", F.size("vector").alias("width"), "id", F.posexplode("marks").alias("table", "mark"))

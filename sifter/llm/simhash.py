@@ -84,8 +84,11 @@ def _longs(values: list[int]):
 
 
 def _spread(fps: DataFrame) -> DataFrame:
-    """Even out rows that are about to become many, over as many tasks as shuffles use."""
-    return fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    """Even out rows that are about to become many, over as many tasks as shuffles use.
+
+    Dealt by a hash of ``fp``, as Spark skips a shuffle by ``fp`` where the rows already lie so.
+    """
+    return fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
 
 
 def _partnered(fps: DataFrame, radius: int) -> DataFrame:

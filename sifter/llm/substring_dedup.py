@@ -131,7 +131,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     paths = stored(_paths(texts, window), "paths")
     shared = paths.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
     paths = stored(paths.join(shared.select("anchor"), "anchor", "left_semi"), "shared-paths")
-    compact = paths.groupBy("anchor", "path").agg(F.min("id").alias("source"))
+    # Stored, so that the join below shuffles plain rows and Spark can split a path that very many documents share.
+    compact = stored(paths.groupBy("anchor", "path").agg(F.min("id").alias("source")), "compact-paths")
     branches = compact.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1")
     walked = paths.join(compact, ["anchor", "path"])
     again = walked.where("source < id").select("id", "copy", "at", "n")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 
+from sifter.llm.queries import passages_removed
 from sifter.llm.substring_dedup import cut_repeats
 
 WINDOW = 5
@@ -70,3 +72,14 @@ def test_empty_table_and_clashing_columns(spark):
     got = {r.doc_id: r for r in cut_repeats(docs, window=3).collect()}
     assert (got[2].text, got[2].n_removed, got[2].runs, got[1].id) == ("", 3, 6, "x")
     assert [(s.at, s.n) for s in got[2].removed] == [(0, 3)]
+
+
+def test_hash_of_kept_words(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(60))
+    ends = ["", " ", " \x85", " \u2028", "\t\u2029", "\x85", " \n"]
+    rows = [(1, passage), *((i, f" {i} {passage}\n last{end}") for i, end in enumerate(ends, 2)), (20, None), (21, " \x85")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages_removed(spark, str(tmp_path)).collect()}
+    want = {i: (n, gone, hashlib.sha256(b" ".join((kept if gone else t or "").encode().split())).hexdigest()) for i, kept, n, gone in brute(rows, 50)
+            for t in [dict(rows)[i]]}
+    assert got == want
