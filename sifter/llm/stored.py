@@ -6,6 +6,8 @@ neither a lost executor nor a second use recomputes what produced them.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def free_shuffles(spark: SparkSession) -> None:
     which with a large heap can be long after. Worth it after steps that
     shuffled more than the job's input.
     """
+    gc.collect()  # Python's own objects hold on to the plans too
     spark.sparkContext._jvm.System.gc()
 
 
