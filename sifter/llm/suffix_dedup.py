@@ -168,7 +168,10 @@ def _cut(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray,
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
-    """Pieces of every text: ``id``, ``copy``, ``at``, ``n``, ``anchor``, ``mark`` (a hash of the piece), ``known``, ``apart``.
+    """Pieces of every text: ``id``, ``copy``, ``place``, ``anchor``, ``mark`` (a hash of the piece), ``known``, ``apart``.
+
+    ``place`` is ``_PIECE`` times the first byte plus the number of strings less
+    one, as this is the job's largest shuffle.
 
     An anchor that several documents of a slice have is ``known`` to be shared.
     Only one of its rows has to meet other slices; all further ones carry an
@@ -192,11 +195,11 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
                 apart[order] = np.arange(len(order)) - np.repeat(head, size)
                 rows = pa.array(top + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int16)),
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at * _PIECE + count - 1),
                      pa.array(anchor), pa.array(mark), pa.array(known), pa.array(np.where(known, apart, 0))],
-                    ["id", "copy", "at", "n", "anchor", "mark", "known", "apart"])
+                    ["id", "copy", "place", "anchor", "mark", "known", "apart"])
 
-    return texts.mapInArrow(run, "id long, copy int, at int, n short, anchor long, mark long, known boolean, apart int")
+    return texts.mapInArrow(run, "id long, copy int, place long, anchor long, mark long, known boolean, apart int")
 
 
 def _piece_texts(texts: DataFrame, window: int) -> DataFrame:
@@ -310,7 +313,8 @@ def repeated_strings(docs: DataFrame, id_col: str, text_col: str, window: int) -
     shared = stored(_pieces(texts, window).withColumns({"lo": F.min("id").over(met), "hi": F.max("id").over(met),
                                                         "seen": F.max("known").over(met), "several": several})
                     .where("seen OR lo < hi AND (several OR lo < id)")
-                    .select("id", "copy", "at", "n", F.when(F.expr("seen OR several"), F.col("anchor")).alias("anchor")), "shared-pieces")
+                    .select("id", "copy", F.expr(f"int(place div {_PIECE})").alias("at"), F.expr(f"int(place % {_PIECE}) + 1").alias("n"),
+                            F.when(F.expr("seen OR several"), F.col("anchor")).alias("anchor")), "shared-pieces")
     free_shuffles(docs.sparkSession)
     same = shared.where("anchor IS NULL").select("id", "copy", "at", "n")  # the anchor's only piece, met before
     listed = shared.where("anchor IS NOT NULL").groupBy("id", "copy").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("pieces"))
