@@ -168,10 +168,11 @@ def _cut(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray,
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
-    """Pieces of every text: ``id``, ``copy``, ``place``, ``anchor``, ``mark`` (a hash of the piece), ``known``, ``apart``.
+    """Pieces of every text: ``id``, ``copy``, ``anchor``, ``mark`` (a hash of the piece), ``place``, ``known``, ``apart``.
 
-    ``place`` is ``_PIECE`` times the first byte plus the number of strings less
-    one, as this is the job's largest shuffle.
+    This is the job's largest shuffle, so ``place`` is one number: ``_PIECE`` times
+    the first byte plus the number of strings less one. The columns that differ from
+    row to row are side by side, which compresses better.
 
     An anchor that several documents of a slice have is ``known`` to be shared.
     Only one of its rows has to meet other slices; all further ones carry an
@@ -195,11 +196,11 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
                 apart[order] = np.arange(len(order)) - np.repeat(head, size)
                 rows = pa.array(top + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at * _PIECE + count - 1),
-                     pa.array(anchor), pa.array(mark), pa.array(known), pa.array(np.where(known, apart, 0))],
-                    ["id", "copy", "place", "anchor", "mark", "known", "apart"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchor), pa.array(mark),
+                     pa.array(at * _PIECE + count - 1), pa.array(known), pa.array(np.where(known, apart, 0))],
+                    ["id", "copy", "anchor", "mark", "place", "known", "apart"])
 
-    return texts.mapInArrow(run, "id long, copy int, place long, anchor long, mark long, known boolean, apart int")
+    return texts.mapInArrow(run, "id long, copy int, anchor long, mark long, place long, known boolean, apart int")
 
 
 def _piece_texts(texts: DataFrame, window: int) -> DataFrame:
