@@ -6,30 +6,29 @@ neither a lost executor nor a second use recomputes what produced them.
 
 from __future__ import annotations
 
-import gc
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sifter.session import scratch_path
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the session's shared checkpoint folder and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the session's shared checkpoint folder and read it back.
 
-    It does so once the driver's JVM has collected the plans that wrote them,
-    which with a large heap can be long after. Worth it after steps that
-    shuffled more than the job's input.
+    Nothing needs the shuffles behind it any more, so Spark deletes their files
+    as soon as the table is written, not when the driver next collects garbage.
     """
-    gc.collect()  # Python's own objects hold on to the plans too
-    spark.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_columns_of(df: DataFrame, names: list[str]) -> DataFrame:
