@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sifter.functions.scores import cross_entropy
 from sifter.operators import tfidf as TF
 from sifter.operators.heads import HeadConfig, HeadModel, TrainResult, pack_shares, train_head
 from sifter.operators.metrics import class_counts
@@ -146,6 +148,35 @@ def train_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_linear(spark, data_dir).scores("dev")
 
 
+def held_out_scores(docs: DataFrame, features: TF.TfidfParams = DEFAULT_FEATURES, parts: int = 5) -> DataFrame:
+    """Scores of every labelled document from a linear head that never saw its text.
+
+    ``docs`` hold post_id, text and label. A hash of the text deals them into
+    ``parts``, so copies are never scored by a model that learned from one of
+    them. Features and head of a part are fitted on all other parts, which must
+    not be empty; some parts train at a time.
+    """
+    dealt = docs.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+
+    def score(part: int) -> DataFrame:
+        fold = dealt.withColumn("split", F.when(F.col("part") == part, "held-out").otherwise("train"))
+        table = FeatureTable.tfidf(fold, features, ("train",))
+        return written(TrainedRun(table, fit_logistic(table)).scores("held-out"), None, f"held-out-{part}")
+
+    with ThreadPool(min(PARALLEL_RUNS, parts)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(docs.sparkSession)(score), range(parts)))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled posts with the loss of their own label; the highest losses are the labels to review first.
+
+    A post that is in both train and dev counts once, as in train.
+    """
+    docs = _labelled_docs(spark, data_dir).groupBy("post_id").agg(F.max(F.struct("split", "text", "label")).alias("doc"))
+    scores = held_out_scores(written(docs.select("post_id", "doc.text", "doc.label"), None, "posts-once"))
+    return scores.select("post_id", "label", "p1", cross_entropy("logits", "label").alias("loss"))
+
+
 def train_mlp(spark: SparkSession, data_dir: str, save_dir: str | None = None) -> DataFrame:
     """ReLU head [512] with dropout 0.2, early stopping on dev; dev scores of the best epoch."""
     table = FeatureTable.tfidf(_labelled_docs(spark, data_dir), DEFAULT_FEATURES, ("train",))
