@@ -1,74 +1,45 @@
 """Continuous ingest of post lines and the statistics kept current from it.
 
-Lines arrive in any order and with any delay. A stateful operator keyed by
-(split, post_id) keeps the winning good line (smallest shard, line_no) in
-the state store; when an arriving line beats the stored one it emits a
-retraction of the old document (op -1) and the new one (op +1). The
-``foreachBatch`` sink writes, per micro-batch, the change rows and the
-deltas derived from them: per-split document and positive counts, train
-term document and corpus frequencies, and predictions of a fixed model.
-Folding the batches gives the clean table, the counts and the term
-statistics; the state and the source progress live in the checkpoint, so a
-restart neither drops nor doubles a line.
+Lines arrive in any order and with any delay. The good line with the smallest
+(shard, line_no) is the document of its (split, post_id). Each micro-batch is
+merged into the stored table: where one of its lines beats the stored one, the
+old document is retracted (op -1) and the new one added (op +1). Beside these
+change rows the ``foreachBatch`` sink writes the deltas derived from them:
+per-split document and positive counts, train term document and corpus
+frequencies, and predictions of a fixed model. Folding the batches gives the
+clean table, the counts and the term statistics. A batch reads only what its
+predecessors wrote and replaces its own output, and the source progress lives in
+the checkpoint, so a restart neither drops nor doubles a line.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sifter.operators import tfidf as TF
 from sifter.schemas import POSTS
 from sifter.sources import posts as P
 from sifter.streaming import changelog as CL
 
-LINE_FIELDS = ["shard", "line_no", "text", "label", "lang", "thread_id", "posted_at", "received_at"]
-STATE = T.StructType([POSTS[c] for c in LINE_FIELDS])
-CHANGE = T.StructType([POSTS["split"], POSTS["post_id"], T.StructField("op", T.IntegerType()),
-                       *[POSTS[c] for c in LINE_FIELDS]])
 CHANGE_DDL = ("split string, post_id bigint, op int, shard int, line_no bigint, text string, "
               "label int, lang string, thread_id bigint, posted_at timestamp, "
               "received_at timestamp")
 
 
-def _native(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
-
-
-def keep_first_line(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (split, post_id): emit -old/+new when a line with a smaller
-    (shard, line_no) arrives; repeated copies change nothing."""
-    lines = pd.concat(list(batches))
-    best = lines.sort_values(["shard", "line_no"], kind="mergesort").iloc[0]
-    split, post_id = key
-    rows = []
-    if state.exists:
-        old = state.get
-        if (int(best["shard"]), int(best["line_no"])) >= (int(old[0]), int(old[1])):
-            return
-        rows.append([split, post_id, -1, *old])
-    new = tuple(_native(best[c]) for c in LINE_FIELDS)
-    rows.append([split, post_id, 1, *new])
-    state.update(new)
-    yield pd.DataFrame(rows, columns=["split", "post_id", "op", *LINE_FIELDS])
-
-
-def document_changes(lines: DataFrame) -> DataFrame:
-    """Streaming change rows of the clean document table from raw lines."""
-    good = (P.with_line_problem(lines).where(F.col("reason").isNull()).drop("reason")
-            .withColumn("label", F.when(F.col("split").isin(*P.LABELLED_SPLITS), F.col("label"))))
-    return good.groupBy("split", "post_id").applyInPandasWithState(
-        keep_first_line, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
+def document_changes(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Change rows that bring the ``stored`` documents up to date with ``docs``, one for each key.
+
+    ``stored`` may also hold documents that were replaced since.
+    """
+    old = P.pick_first_line(stored.join(docs.select(*P.DOC_KEY), P.DOC_KEY, "left_semi"), P.DOC_KEY)
+    line = F.struct("shard", "line_no")
+    new = docs.join(old.select(*P.DOC_KEY, line.alias("_old")), P.DOC_KEY, "left") \
+        .where(F.col("_old").isNull() | (line < F.col("_old"))).drop("_old")
+    replaced = old.join(new.select(*P.DOC_KEY), P.DOC_KEY, "left_semi")
+    return new.withColumn("op", F.lit(1)).unionByName(replaced.withColumn("op", F.lit(-1)))
 
 
 class PostsStreamJob:
@@ -86,9 +57,20 @@ class PostsStreamJob:
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
+    def _changes(self, before: int | None = None) -> DataFrame:
+        """All change rows, or those of the micro-batches ``before`` one."""
+        found = CL.read_batches(self.spark, self.path("changes"), CHANGE_DDL)
+        return found if before is None else found.where(F.col("batch_id") < before)
+
+    def _apply(self, lines: DataFrame, batch_id: int) -> None:
+        docs = P.clean_documents(lines)
+        if batch_id:
+            stored = self._changes(before=batch_id).where("op = 1").select(*P.DOC_COLUMNS)
+            changes = document_changes(docs, stored)
+        else:
+            changes = docs.withColumn("op", F.lit(1))
         CL.write_batch(changes, self.path("changes"), batch_id)
+        changes = self._changes().where(F.col("batch_id") == batch_id)
         counts = changes.groupBy("split").agg(
             F.sum("op").alias("documents"),
             F.sum(F.when(F.col("label") == 1, F.col("op")).otherwise(0)).alias("positives"))
@@ -106,12 +88,11 @@ class PostsStreamJob:
             scored = head.transform(feats.vectors(new, key=["split", "post_id"]), keep=["split"])
             CL.write_batch(scored.select("split", "post_id", "predicted"),
                            self.path("predictions"), batch_id)
-        changes.unpersist()
 
     def run(self, source: DataFrame) -> None:
         """Process everything available in ``source`` (a streaming DataFrame of
         raw lines) and stop; a later call resumes from the checkpoint."""
-        q1 = (document_changes(source).writeStream
+        q1 = (source.writeStream
               .foreachBatch(self._apply)
               .option("checkpointLocation", self.path("_checkpoint/documents"))
               .trigger(availableNow=True).start())
@@ -127,8 +108,7 @@ class PostsStreamJob:
 
     def documents(self) -> DataFrame:
         """The current clean table: one row per (split, post_id)."""
-        ch = CL.read_batches(self.spark, self.path("changes"), CHANGE_DDL)
-        return CL.latest(ch.where(F.col("op") == 1), P.DOC_KEY).select(*P.DOC_COLUMNS)
+        return CL.latest(self._changes().where("op = 1"), P.DOC_KEY).select(*P.DOC_COLUMNS)
 
     def split_counts(self) -> DataFrame:
         d = CL.read_batches(self.spark, self.path("split_counts"),
@@ -153,7 +133,9 @@ class PostsStreamJob:
         return self.spark.read.parquet(self.path("quarantine"))
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw post lines as a file stream (Parquet files with the posts schema)."""
-    return (spark.readStream.schema(POSTS).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw post lines as a file stream (Parquet files with the posts schema).
+
+    A micro-batch takes in all files that are there, or ``files_per_trigger`` of them.
+    """
+    return CL.file_stream(spark, source_dir, POSTS, files_per_trigger)

@@ -12,6 +12,7 @@ from sifter.plans import streams
 from sifter.plans.sql import reference_sql
 from sifter.schemas import TRAIN_LOG
 from sifter.sources.tables import read_table, stream_path
+from sifter.streaming.posts import PostsStreamJob, line_stream
 from sifter.streaming.train_log import TrainLogStreamJob, log_stream
 
 
@@ -31,3 +32,22 @@ def test_log_lines_that_arrive_after_a_stop(spark, small_dir):
         job.run(log_stream(spark, stream_path(root, "train_log")))
     columns = [c for c in job.epochs().columns if c in TRAIN_LOG.names]
     assert_same(job.epochs().select(columns), duck(small_dir), reference_sql("ingest_train_log"))
+
+
+def in_files(spark, data_dir, name: str, order: str) -> str:
+    """A folder with the table's rows in five files."""
+    root = tempfile.mkdtemp(prefix="sifter-files-")
+    read_table(spark, data_dir, name).repartitionByRange(5, order).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def batches(job, name: str) -> list[str]:
+    return [f for f in os.listdir(job.path(name)) if f.startswith("batch_id=")]
+
+
+def test_all_files_of_posts_are_one_batch(spark, small_dir):
+    root = in_files(spark, small_dir, "posts", "line_no")
+    job = PostsStreamJob(spark, os.path.join(root, "out"))
+    job.run(line_stream(spark, stream_path(root, "posts")))
+    assert len(batches(job, "changes")) == 1
+    assert assert_same(job.documents(), duck(small_dir), reference_sql("ingest_posts")) > 0
