@@ -70,6 +70,6 @@ class TrainLogStreamJob:
         return CL.latest(b, ["run", "phase"]).drop("batch_id")
 
 
-def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(TRAIN_LOG).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+def log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Training log lines as a file stream; a micro-batch takes in all new files, or ``files_per_trigger`` of them."""
+    return CL.file_stream(spark, source_dir, TRAIN_LOG, files_per_trigger)

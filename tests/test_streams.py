@@ -51,3 +51,10 @@ def test_all_files_of_posts_are_one_batch(spark, small_dir):
     job.run(line_stream(spark, stream_path(root, "posts")))
     assert len(batches(job, "changes")) == 1
     assert assert_same(job.documents(), duck(small_dir), reference_sql("ingest_posts")) > 0
+
+
+def test_all_files_of_the_log_are_one_batch(spark, small_dir):
+    root = in_files(spark, small_dir, "train_log", "logged_at")
+    job = TrainLogStreamJob(spark, os.path.join(root, "out"))
+    job.run(log_stream(spark, stream_path(root, "train_log")))
+    assert len(batches(job, "epochs")) == 1
