@@ -10,55 +10,70 @@ Transform: ``(1 + ln tf) * idf`` for each vocabulary term of a document,
 divided by the document's L2 norm; unknown terms are ignored and a document
 with none left is the zero vector.
 
-Per-document term counts are computed inside each row (sort the terms, then
-measure the runs of equal terms), so counting needs no shuffle; the only
-shuffle of the fit is the per-term aggregation, which Spark pre-aggregates
-map-side. The vocabulary is bounded by ``max_features`` and is broadcast.
+Spark cuts the text into tokens, a small Arrow function counts the n-grams of
+each document. So counting needs no shuffle; the only shuffle of the fit is the
+per-term aggregation, which Spark pre-aggregates map-side. The vocabulary is
+bounded by ``max_features`` and is broadcast; a vector then needs nothing but its
+own document.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sifter.functions.text import terms, tokens
+from sifter.functions.text import tokens
 
 DOC_KEY = ["split", "post_id"]
 # Above this many vocabulary rows the vocabulary is joined by a shuffle
 # instead of a broadcast.
 BROADCAST_VOCAB_LIMIT = 2_000_000
+# Up to this many terms, each Python worker holds the whole vocabulary.
+LOOKUP_LIMIT = 200_000
 
 
+def count_terms(words: str | None, lo: int, hi: int) -> Counter:
+    """The n-grams of a document's ``words``, which one space separates, with their counts."""
+    toks = words.split(" ") if words else []
+    found = Counter()
+    for n in range(lo, hi + 1):
+        found.update(toks if n == 1 else map(" ".join, zip(*(toks[j:] for j in range(n)))))
+    return found
+
+
+def _lists(ends: list[int], **columns: Iterable) -> pa.Array:
+    """Rows of structs cut into one list per document at ``ends``."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        list(columns.values()), list(columns)))
+
+
+def _words(text: str) -> Column:
+    return F.array_join(tokens(text), " ")
+
 
 def with_term_counts(docs: DataFrame, lo: int, hi: int, text: str = "text") -> DataFrame:
-    """Add ``tfs``: array of (term, tf) for the n-grams of each document.
-
-    The terms are sorted; a run of equal terms starts where a term differs
-    from its predecessor, and its length is the distance to the next start.
-    Every step zips whole arrays (``zip_with``), so no lambda reads another
-    array column: the optimizer then sees the sorted terms referenced several
-    times and keeps them as one computed column instead of re-evaluating the
-    tokenizer and the sort inside per-element lambdas.
-    """
-    staged = docs.withColumn("_t", tokens(text))
-    staged = staged.withColumn("_s", F.sort_array(terms("_t", lo, hi))).drop("_t")
-    s = F.col("_s")
-    n = F.size(s)
-    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(1))))
-    starts = F.zip_with(s, before, lambda a, b: ~a.eqNullSafe(b))
-    start_pos = F.array_compact(F.zip_with(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), starts,
-                                           lambda i, f: F.when(f, i)))
-    uniq = F.array_compact(F.zip_with(s, starts, lambda x, f: F.when(f, x)))
-    next_pos = F.concat(F.slice(start_pos, 2, F.greatest(F.size(start_pos) - 1, F.lit(0))),
-                        F.array(n + 1))
-    tf = F.zip_with(next_pos, start_pos, lambda e, b: (e - b).cast("long"))
-    pairs = F.arrays_zip(uniq.alias("term"), tf.alias("tf"))
-    empty = F.array().cast("array<struct<term:string,tf:bigint>>")
-    return staged.withColumn("tfs", F.when(n > 0, pairs).otherwise(empty)).drop("_s")
+    """Add ``tfs``: array of (term, tf) for the n-grams of each document."""
+    if lo < 1 or hi < lo:
+        raise ValueError(f"bad n-gram range ({lo}, {hi})")
+
+    def count(texts: pa.Array) -> pa.Array:
+        ends, found, counts = [0], [], []
+        for words in texts.to_pylist():
+            tf = count_terms(words, lo, hi)
+            found += tf
+            counts += tf.values()
+            ends.append(len(found))
+        return _lists(ends, term=pa.array(found, pa.string()), tf=pa.array(counts, pa.int64()))
+
+    return docs.withColumn("tfs", F.arrow_udf(count, "array<struct<term:string,tf:bigint>>")(_words(text)))
 
 
 def ngram_counts(docs: DataFrame, lo: int = 1, hi: int = 2,
@@ -134,6 +149,10 @@ class TfidfModel:
         Documents without a vocabulary term get empty arrays.
         """
         keep = keep or []
+        if self._size <= LOOKUP_LIMIT:
+            return docs.select(*key, *keep, self._entries("text").alias("_e")).select(
+                *key, *keep, F.lit(self._size).cast("int").alias("size"),
+                F.col("_e.idx").alias("indices"), F.col("_e.value").alias("values"))
         per_doc = (self.raw_weights(docs, key).groupBy(*key)
                    .agg(F.sort_array(F.collect_list(F.struct("idx", "raw"))).alias("e")))
         norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x["raw"] * x["raw"]))
@@ -148,6 +167,25 @@ class TfidfModel:
             F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
             F.coalesce("values", F.array().cast("array<double>")).alias("values"))
 
+    def _entries(self, text: str) -> Column:
+        """Array of (idx, value) of a document's vector, ascending by idx."""
+        lo, hi = self.params.ngram_lo, self.params.ngram_hi
+        rows = self.vocabulary.select("term", "idx", "idf").collect()
+        known = self.vocabulary.sparkSession.sparkContext.broadcast({r.term: (r.idx, r.idf) for r in rows})
+
+        def weigh(texts: pa.Array) -> pa.Array:
+            vocabulary, ends, places, values = known.value, [0], [], []
+            for words in texts.to_pylist():
+                raw = sorted((vocabulary[t][0], (1 + math.log(tf)) * vocabulary[t][1])
+                             for t, tf in count_terms(words, lo, hi).items() if t in vocabulary)
+                norm = math.sqrt(sum(w * w for _, w in raw))
+                places += [i for i, _ in raw]
+                values += [w / norm for _, w in raw]
+                ends.append(len(places))
+            return _lists(ends, idx=pa.array(places, pa.int32()), value=pa.array(values, pa.float64()))
+
+        return F.arrow_udf(weigh, "array<struct<idx:int,value:double>>")(_words(text))
+
     def weights(self, docs: DataFrame, key: list[str] = DOC_KEY) -> DataFrame:
         """Long sparse table (key, idx, weight), rows with weight > 0 only."""
         raw = self.raw_weights(docs, key)

@@ -249,3 +249,11 @@ def test_uncapped_vocabulary_index_is_byte_order_rank(spark, texts):
     vocab = TF.select_vocabulary(TF.term_stats(counts), 1, None).collect()
     ordered = sorted((r.term for r in vocab), key=lambda t: t.encode("utf-8"))
     assert {r.term: r.idx for r in vocab} == {t: i for i, t in enumerate(ordered)}
+
+
+def test_vector_of_a_document_needs_no_other_row(spark):
+    docs = spark.createDataFrame([(1, "aa bb aa"), (2, "bb cc"), (2, "aa"), (3, None)], "post_id long, text string")
+    model = TF.TfidfFeaturizer(TF.TfidfParams(1, 1, 1, 10)).fit(docs, ["post_id"])
+    found = model.vectors(docs, ["post_id"])
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.post_id, r.indices) for r in found.collect()) == [(1, [0, 1]), (2, [0]), (2, [1, 2]), (3, [])]
