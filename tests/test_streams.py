@@ -58,3 +58,4 @@ def test_all_files_of_the_log_are_one_batch(spark, small_dir):
     job = TrainLogStreamJob(spark, os.path.join(root, "out"))
     job.run(log_stream(spark, stream_path(root, "train_log")))
     assert len(batches(job, "epochs")) == 1
+    assert len(batches(job, "best")) == 1
