@@ -49,7 +49,7 @@ def test_all_files_of_posts_are_one_batch(spark, small_dir):
     root = in_files(spark, small_dir, "posts", "line_no")
     job = PostsStreamJob(spark, os.path.join(root, "out"))
     job.run(line_stream(spark, stream_path(root, "posts")))
-    assert len(batches(job, "changes")) == 1
+    assert len(batches(job, "changes")) == len(batches(job, "split_counts")) == 1
     assert assert_same(job.documents(), duck(small_dir), reference_sql("ingest_posts")) > 0
 
 
