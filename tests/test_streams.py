@@ -50,6 +50,7 @@ def test_all_files_of_posts_are_one_batch(spark, small_dir):
     job = PostsStreamJob(spark, os.path.join(root, "out"))
     job.run(line_stream(spark, stream_path(root, "posts")))
     assert len(batches(job, "changes")) == len(batches(job, "split_counts")) == 1
+    assert len(batches(job, "term_deltas")) == 1
     assert assert_same(job.documents(), duck(small_dir), reference_sql("ingest_posts")) > 0
 
 
