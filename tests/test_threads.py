@@ -12,7 +12,7 @@ import pytest
 from conftest import assert_same, duck
 from sifter.operators.splitting import quotas, together
 from sifter.plans.sql import reference_sql
-from sifter.plans.threads import SHARES, resplit_posts
+from sifter.plans.threads import SHARES, resplit_posts, thread_sessions_stream
 from sifter.sources.tables import read_table, stream_path
 from sifter.streaming.posts import line_stream
 from sifter.streaming.sessions import ThreadSessionsJob
@@ -66,3 +66,9 @@ def test_sessions_across_stops(spark, small_dir):
                 "WHERE thread_id IS NOT NULL AND received_at > posted_at + INTERVAL 7 DAY")
     newest = spark.read.parquet(f"{root}/out/open/batch_id=3")
     assert newest.count() < lines.count() / 4  # posts of finished sessions have left the state
+
+
+def test_sessions_from_files_that_overlap_in_time(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="sifter-sessions-")
+    read_table(spark, small_dir, "posts").repartition(5, "line_no").write.parquet(f"{root}/posts.parquet")
+    assert assert_same(thread_sessions_stream(spark, root), duck(small_dir), reference_sql("thread_sessions_stream")) > 0
