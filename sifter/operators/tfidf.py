@@ -10,23 +10,24 @@ Transform: ``(1 + ln tf) * idf`` for each vocabulary term of a document,
 divided by the document's L2 norm; unknown terms are ignored and a document
 with none left is the zero vector.
 
-Spark cuts the text into tokens, a small Arrow function counts the n-grams of
-each document. So counting needs no shuffle; the only shuffle of the fit is the
-per-term aggregation, which Spark pre-aggregates map-side. The vocabulary is
-bounded by ``max_features`` and is broadcast; a vector then needs nothing but its
-own document.
+Spark cuts the text into tokens, a small Arrow function counts the n-grams of a
+batch of documents at once. So counting needs no shuffle; the only shuffle of the
+fit adds up the terms of all batches. The vocabulary is bounded by
+``max_features`` and is broadcast; a vector then needs nothing but its own
+document.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import os
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +41,38 @@ BROADCAST_VOCAB_LIMIT = 2_000_000
 LOOKUP_LIMIT = 200_000
 
 
-def count_terms(words: str | None, lo: int, hi: int) -> Counter:
-    """The n-grams of a document's ``words``, which one space separates, with their counts."""
-    toks = words.split(" ") if words else []
-    found = Counter()
-    for n in range(lo, hi + 1):
-        found.update(toks if n == 1 else map(" ".join, zip(*(toks[j:] for j in range(n)))))
-    return found
+def count_terms(words: pa.Array, lo: int, hi: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of documents, and document, n-gram and count of each pair, documents in order.
 
-
-def _lists(ends: list[int], **columns: Iterable) -> pa.Array:
-    """Rows of structs cut into one list per document at ``ends``."""
+    One space separates the ``words`` of a document.
+    """
+    lists = pc.split_pattern(pc.fill_null(words, ""), " ")
+    flat, doc = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
+    real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
+    coded, doc = flat.filter(pa.array(real)).dictionary_encode(), doc[real].astype(np.int64)
+    word, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    width, gram, text, texts, pairs, before = max(len(known), 1), word, known, [], [], 0
+    for n in range(1, hi + 1):
+        at = np.flatnonzero(doc[:max(len(doc) - n + 1, 0)] == doc[n - 1:])  # words with which an n-gram starts
+        if n > 1:
+            found, distinct = pd.factorize(gram[at] * width + word[at + n - 1])
+            text = pc.binary_join_element_wise(text.take(pa.array(distinct // width)), known.take(pa.array(distinct % width)), " ")
+            gram = np.zeros(len(doc), np.int64)
+            gram[at] = found
+        if n >= lo:
+            size = max(len(text), 1)
+            place, pair = pd.factorize(doc[at] * size + gram[at])
+            pairs.append((pair // size, pair % size + before, np.bincount(place, minlength=len(pair))))
+            texts.append(text)
+            before += len(text)
+    doc, term, tf = map(np.concatenate, zip(*pairs))
+    order = np.argsort(doc, kind="stable")
+    return pa.concat_arrays(texts), doc[order], term[order], tf[order]
+
+
+def _lists(doc: np.ndarray, n_docs: int, **columns: Iterable) -> pa.Array:
+    """Rows of structs as one list for each document; ``doc`` has the document of each row, ascending."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=n_docs))])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
         list(columns.values()), list(columns)))
 
@@ -59,19 +81,18 @@ def _words(text: str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
-def with_term_counts(docs: DataFrame, lo: int, hi: int, text: str = "text") -> DataFrame:
-    """Add ``tfs``: array of (term, tf) for the n-grams of each document."""
+def _check_range(lo: int, hi: int) -> None:
     if lo < 1 or hi < lo:
         raise ValueError(f"bad n-gram range ({lo}, {hi})")
 
-    def count(texts: pa.Array) -> pa.Array:
-        ends, found, counts = [0], [], []
-        for words in texts.to_pylist():
-            tf = count_terms(words, lo, hi)
-            found += tf
-            counts += tf.values()
-            ends.append(len(found))
-        return _lists(ends, term=pa.array(found, pa.string()), tf=pa.array(counts, pa.int64()))
+
+def with_term_counts(docs: DataFrame, lo: int, hi: int, text: str = "text") -> DataFrame:
+    """Add ``tfs``: array of (term, tf) for the n-grams of each document."""
+    _check_range(lo, hi)
+
+    def count(words: pa.Array) -> pa.Array:
+        terms, doc, term, tf = count_terms(words, lo, hi)
+        return _lists(doc, len(words), term=terms.take(pa.array(term)), tf=pa.array(tf, pa.int64()))
 
     return docs.withColumn("tfs", F.arrow_udf(count, "array<struct<term:string,tf:bigint>>")(_words(text)))
 
@@ -93,6 +114,36 @@ def term_stats(counts: DataFrame) -> DataFrame:
                                       F.sum("tf").alias("cf"))
 
 
+def partial_stats(docs: DataFrame, lo: int, hi: int, by: str) -> DataFrame:
+    """Document and corpus frequency of terms among some documents with one value of ``by``, an integer.
+
+    A term has several rows, which are to be added up. They are far fewer than
+    those of :func:`ngram_counts`.
+    """
+    _check_range(lo, hi)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, doc, term, tf = count_terms(batch.column(0), lo, hi)
+            group, groups = pd.factorize(batch.column(1).to_numpy(zero_copy_only=False))
+            key = group[doc] * len(terms) + term
+            df = np.bincount(key)
+            found = np.flatnonzero(df)
+            yield pa.record_batch({
+                "term": terms.take(pa.array(found % max(len(terms), 1))),
+                by: pa.array(groups[found // max(len(terms), 1)], pa.int64()), "df": pa.array(df[found], pa.int64()),
+                "cf": pa.array(np.bincount(key, tf)[found].astype(np.int64))})
+
+    return docs.select(_words("text").alias("words"), F.col(by).cast("long")) \
+        .mapInArrow(add, f"term string, {by} bigint, df bigint, cf bigint")
+
+
+def corpus_stats(docs: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Document and corpus frequency of every n-gram of ``docs``, as :func:`term_stats` of their counts."""
+    return partial_stats(docs.withColumn("_all", F.lit(0)), lo, hi, "_all").groupBy("term").agg(
+        F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+
+
 def select_vocabulary(stats: DataFrame, min_df: int, max_features: int | None) -> DataFrame:
     """Frequent-enough terms, capped by corpus frequency, with their index.
 
@@ -150,9 +201,7 @@ class TfidfModel:
         """
         keep = keep or []
         if self._size <= LOOKUP_LIMIT:
-            return docs.select(*key, *keep, self._entries("text").alias("_e")).select(
-                *key, *keep, F.lit(self._size).cast("int").alias("size"),
-                F.col("_e.idx").alias("indices"), F.col("_e.value").alias("values"))
+            return self.vectors_of(docs.select(*key, *keep, entries([self], "text")[0].alias("_e")), "_e", [*key, *keep])
         per_doc = (self.raw_weights(docs, key).groupBy(*key)
                    .agg(F.sort_array(F.collect_list(F.struct("idx", "raw"))).alias("e")))
         norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x["raw"] * x["raw"]))
@@ -167,24 +216,10 @@ class TfidfModel:
             F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
             F.coalesce("values", F.array().cast("array<double>")).alias("values"))
 
-    def _entries(self, text: str) -> Column:
-        """Array of (idx, value) of a document's vector, ascending by idx."""
-        lo, hi = self.params.ngram_lo, self.params.ngram_hi
-        rows = self.vocabulary.select("term", "idx", "idf").collect()
-        known = self.vocabulary.sparkSession.sparkContext.broadcast({r.term: (r.idx, r.idf) for r in rows})
-
-        def weigh(texts: pa.Array) -> pa.Array:
-            vocabulary, ends, places, values = known.value, [0], [], []
-            for words in texts.to_pylist():
-                raw = sorted((vocabulary[t][0], (1 + math.log(tf)) * vocabulary[t][1])
-                             for t, tf in count_terms(words, lo, hi).items() if t in vocabulary)
-                norm = math.sqrt(sum(w * w for _, w in raw))
-                places += [i for i, _ in raw]
-                values += [w / norm for _, w in raw]
-                ends.append(len(places))
-            return _lists(ends, idx=pa.array(places, pa.int32()), value=pa.array(values, pa.float64()))
-
-        return F.arrow_udf(weigh, "array<struct<idx:int,value:double>>")(_words(text))
+    def vectors_of(self, stored: DataFrame, entry: str, keep: list[str]) -> DataFrame:
+        """Vectors as :meth:`vectors` gives them from a column made by :func:`entries`."""
+        return stored.select(*keep, F.lit(self._size).cast("int").alias("size"),
+                             F.col(f"{entry}.idx").alias("indices"), F.col(f"{entry}.value").alias("values"))
 
     def weights(self, docs: DataFrame, key: list[str] = DOC_KEY) -> DataFrame:
         """Long sparse table (key, idx, weight), rows with weight > 0 only."""
@@ -211,6 +246,35 @@ class TfidfModel:
         return model
 
 
+def entries(models: list[TfidfModel], text: str) -> Column:
+    """For each model the array of (idx, value) of a document's vector, ascending by idx.
+
+    The models share one n-gram range, so the n-grams are counted once for all.
+    """
+    lo, hi = models[0].params.ngram_lo, models[0].params.ngram_hi
+    tables = [m.vocabulary.select("term", "idx", "idf").toArrow().combine_chunks() for m in models]
+    sent = models[0].vocabulary.sparkSession.sparkContext.broadcast(
+        [(t["term"].combine_chunks().cast(pa.string()), t["idx"].to_numpy(), t["idf"].to_numpy()) for t in tables])
+
+    def weigh(words: pa.Array) -> pa.Array:
+        terms, docs, found, tfs = count_terms(words, lo, hi)
+        vectors, n = [], len(sent.value)
+        for vocabulary, idx, idf in sent.value:
+            row = pc.fill_null(pc.index_in(terms, value_set=vocabulary), -1).to_numpy()[found]
+            known = row >= 0
+            doc, row, tf = docs[known], row[known], tfs[known]
+            order = np.lexsort((idx[row], doc))
+            doc, row, tf = doc[order], row[order], tf[order]
+            raw = (1 + np.log(tf)) * idf[row]
+            norm = np.sqrt(np.bincount(doc, raw * raw, minlength=len(words)))
+            vectors.append(_lists(doc, len(words), idx=pa.array(idx[row], pa.int32()), value=pa.array(raw / norm[doc])))
+        return pa.ListArray.from_arrays(
+            pa.array(np.arange(len(words) + 1) * n, pa.int32()),
+            pa.concat_arrays(vectors).take(pa.array(np.arange(len(words) * n).reshape(n, -1).T.ravel())))
+
+    return F.arrow_udf(weigh, "array<array<struct<idx:int,value:double>>>")(_words(text))
+
+
 class TfidfFeaturizer:
     """Fits a :class:`TfidfModel` on a document table (columns key + ``text``)."""
 
@@ -221,13 +285,14 @@ class TfidfFeaturizer:
                    n_docs: Column | int | None = None) -> DataFrame:
         """Lazy vocabulary (term, idx, df, cf, idf) of ``fit_docs``."""
         p = self.params
-        stats = term_stats(ngram_counts(fit_docs, p.ngram_lo, p.ngram_hi, key))
-        vocab = select_vocabulary(stats, p.min_df, p.max_features)
         if n_docs is None:
             n_docs = fit_docs.select(F.count(F.lit(1))).scalar()
+        return self._weighted(corpus_stats(fit_docs, p.ngram_lo, p.ngram_hi), n_docs)
+
+    def _weighted(self, stats: DataFrame, n_docs: Column | int) -> DataFrame:
         n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
-        return vocab.withColumn("idf", F.log((1 + n) / (1 + F.col("df"))) + 1) \
-            .select("term", "idx", "df", "cf", "idf")
+        return select_vocabulary(stats, self.params.min_df, self.params.max_features) \
+            .withColumn("idf", F.log((1 + n) / (1 + F.col("df"))) + 1).select("term", "idx", "df", "cf", "idf")
 
     def fit(self, fit_docs: DataFrame, key: list[str] = DOC_KEY) -> TfidfModel:
         """Fit and materialise the vocabulary (at most ``max_features`` rows).
@@ -235,13 +300,33 @@ class TfidfFeaturizer:
         Raises when there are fewer documents than ``min_df`` or no term
         survives, as an empty feature space cannot be trained on.
         """
+        p = self.params
+        return self._model(corpus_stats(fit_docs, p.ngram_lo, p.ngram_hi), fit_docs.count())
+
+    def fit_without_each(self, docs: DataFrame, part: str, parts: int) -> list[TfidfModel]:
+        """For each of ``parts``, which the column ``part`` numbers from 0, a model fitted on all other documents.
+
+        The n-grams are counted once; what a part adds to a term is then taken off.
+        """
+        from sifter.session import checkpoint_dir
+        checkpoint_dir(docs.sparkSession)
+        p = self.params
+        of = [F.coalesce(F.sum(F.when(F.col(part) == i, F.col(c))), F.lit(0)).alias(f"{c}_{i}")
+              for i in range(parts) for c in ("df", "cf")]
+        stats = partial_stats(docs, p.ngram_lo, p.ngram_hi, part).groupBy("term") \
+            .agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"), *of).where(F.col("df") >= p.min_df).checkpoint()
+        sizes = {r[0]: r[1] for r in docs.groupBy(part).count().collect()}
+        return [self._model(stats.select("term", (F.col("df") - F.col(f"df_{i}")).alias("df"),
+                                         (F.col("cf") - F.col(f"cf_{i}")).alias("cf")).where("df > 0"),
+                            sum(sizes.values()) - sizes.get(i, 0)) for i in range(parts)]
+
+    def _model(self, stats: DataFrame, n_docs: int) -> TfidfModel:
         from sifter.session import checkpoint_dir
         p = self.params
-        n_docs = fit_docs.count()
         if n_docs < p.min_df:
             raise ValueError(f"{n_docs} documents is fewer than min_df={p.min_df}")
-        checkpoint_dir(fit_docs.sparkSession)
-        vocab = self.vocabulary(fit_docs, key, n_docs).checkpoint(eager=True)
+        checkpoint_dir(stats.sparkSession)
+        vocab = self._weighted(stats, n_docs).checkpoint(eager=True)
         size = vocab.count()
         if size == 0:
             raise ValueError("empty vocabulary: no term reaches min_df")

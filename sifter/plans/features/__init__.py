@@ -28,7 +28,7 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document and corpus frequency of every term over train documents."""
-    return T.term_stats(T.ngram_counts(train_docs(clean_posts(spark, data_dir)), 1, 2))
+    return T.corpus_stats(train_docs(clean_posts(spark, data_dir)), 1, 2)
 
 
 def fit_default(spark: SparkSession, data_dir: str) -> tuple[T.TfidfModel, DataFrame]:
@@ -90,7 +90,7 @@ def vocabularies_for_settings(docs: DataFrame, settings: list[dict]) -> DataFram
         lo = min(s["ngram_lo"] for s in group)
         hi = max(s["ngram_hi"] for s in group)
         fit = docs.where(F.col("split").isin("train", "dev") if tv else F.col("split") == "train")
-        stats = T.term_stats(T.ngram_counts(fit, lo, hi)).withColumn(
+        stats = T.corpus_stats(fit, lo, hi).withColumn(
             "n", F.size(F.split("term", " "))).checkpoint()
         for s in group:
             kept = stats.where(F.col("n").between(s["ngram_lo"], s["ngram_hi"]))

@@ -257,3 +257,24 @@ def test_vector_of_a_document_needs_no_other_row(spark):
     found = model.vectors(docs, ["post_id"])
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.post_id, r.indices) for r in found.collect()) == [(1, [0, 1]), (2, [0]), (2, [1, 2]), (3, [])]
+
+
+def test_statistics_of_a_batch_hold_each_term_once(spark):
+    docs = spark.createDataFrame([(i, i % 2, "red fox red fox" if i % 3 else "") for i in range(60)], "post_id long, part int, text string") \
+        .withColumn("split", F.lit("train")).coalesce(1)
+    found = TF.partial_stats(docs, 1, 2, "part").collect()
+    assert len(found) == 8  # two parts with four terms each, in one batch
+    want = TF.term_stats(TF.ngram_counts(docs, 1, 2)).select("term", "df", "cf").collect()
+    assert sorted(TF.corpus_stats(docs, 1, 2).collect()) == sorted(want)
+
+
+def test_models_without_a_part_equal_fits_on_the_rest(spark):
+    docs = spark.createDataFrame([(i, i % 3, f"word{i % 5} word{i % 7} common") for i in range(40)], "post_id long, part int, text string") \
+        .withColumn("split", F.lit("train"))
+    fitter = TF.TfidfFeaturizer(TF.TfidfParams(1, 2, 2, 9))
+    for part, model in enumerate(fitter.fit_without_each(docs, "part", 3)):
+        alone = fitter.fit(docs.where(F.col("part") != part))
+        assert sorted(model.vocabulary.collect()) == sorted(alone.vocabulary.collect())
+        assert model.n_docs == alone.n_docs
+        both = docs.select("post_id", TF.entries([alone, model], "text").alias("v")).collect()
+        assert all(r.v[0] == r.v[1] for r in both) and any(r.v[0] for r in both)
