@@ -154,13 +154,19 @@ def held_out_scores(docs: DataFrame, features: TF.TfidfParams = DEFAULT_FEATURES
     ``docs`` hold post_id, text and label. A hash of the text deals them into
     ``parts``, so copies are never scored by a model that learned from one of
     them. Features and head of a part are fitted on all other parts, which must
-    not be empty; some parts train at a time.
+    not be empty; some parts train at a time. The n-grams of a document are
+    counted once for all features and once for all vectors.
     """
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    models = TF.TfidfFeaturizer(features).fit_without_each(dealt, "part", parts)
+    vectors = TF.entries(models, "text")
+    stored = written(dealt.select("post_id", "label", "part", vectors.alias("all")).select(
+        "post_id", "label", "part", *[F.col("all")[i].alias(f"v{i}") for i in range(parts)]), None, "held-out-vectors")
 
     def score(part: int) -> DataFrame:
-        fold = dealt.withColumn("split", F.when(F.col("part") == part, "held-out").otherwise("train"))
-        table = FeatureTable.tfidf(fold, features, ("train",))
+        fold = stored.withColumn("split", F.when(F.col("part") == part, "held-out").otherwise("train"))
+        table = FeatureTable(models[part].vectors_of(fold, f"v{part}", ["split", "post_id", "label"]),
+                             models[part].size, True, models[part])
         return written(TrainedRun(table, fit_logistic(table)).scores("held-out"), None, f"held-out-{part}")
 
     with ThreadPool(min(PARALLEL_RUNS, parts)) as pool:
