@@ -78,9 +78,8 @@ class PostsStreamJob:
         if self.term_params is not None:
             p = self.term_params
             train = changes.where(F.col("split") == "train")
-            tf = TF.ngram_counts(train, p.ngram_lo, p.ngram_hi, ["split", "post_id", "op"])
-            delta = tf.groupBy("term").agg(F.sum("op").alias("df"),
-                                           F.sum(F.col("op") * F.col("tf")).alias("cf"))
+            delta = TF.partial_stats(train, p.ngram_lo, p.ngram_hi, "op").groupBy("term").agg(
+                F.sum(F.col("op") * F.col("df")).alias("df"), F.sum(F.col("op") * F.col("cf")).alias("cf"))
             CL.write_batch(delta, self.path("term_deltas"), batch_id)
         if self.model is not None:
             feats, head = self.model
