@@ -23,6 +23,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.text import tokens
+from sifter.sources.tables import written
 
 DOC_KEY = ["split", "post_id"]
 # Above this many vocabulary rows the vocabulary is joined by a shuffle
@@ -169,6 +171,10 @@ class TfidfParams:
     max_features: int | None = 10000
 
 
+#: Parameters and the splits whose documents the features are fitted on.
+Setting = tuple[TfidfParams, tuple[str, ...]]
+
+
 class TfidfModel:
     """A fitted vocabulary with idf; transforms documents to sparse weights."""
 
@@ -333,3 +339,54 @@ class TfidfFeaturizer:
         model = TfidfModel(p, vocab, n_docs)
         model._size = size
         return model
+
+
+def settings_stats(docs: DataFrame, settings: list[Setting]) -> list[DataFrame]:
+    """For each setting the statistics (term, df, cf) of terms among which its whole vocabulary is.
+
+    The n-grams are counted once for all settings. A coarse histogram of corpus
+    frequencies then tells from which frequency on a setting has terms enough, so
+    only few terms are left to be ranked.
+    """
+    lo, hi = min(p.ngram_lo for p, _ in settings), max(p.ngram_hi for p, _ in settings)
+    splits = sorted({split for _, fit in settings for split in fit})
+    place = F.array_position(F.array(*map(F.lit, splits)), F.col("split")) - 1
+    sums = [F.coalesce(F.sum(F.when(F.col("_split") == i, F.col(c))), F.lit(0)).alias(f"{c}_{i}")
+            for i in range(len(splits)) for c in ("df", "cf")]
+    counted = partial_stats(docs.where(F.col("split").isin(splits)).withColumn("_split", place), lo, hi, "_split") \
+        .groupBy("term").agg(*sums).withColumn("n", F.size(F.split("term", " ")))
+    stats = written(counted, None, "term-stats")
+
+    def total(column: str, fit: tuple[str, ...]) -> Column:
+        return sum((F.col(f"{column}_{splits.index(split)}") for split in fit), F.lit(0).cast("long"))
+
+    levels = {fit: F.floor(8 * F.log2(total("cf", fit))) for _, fit in settings}
+    least = sorted({max(p.min_df, 1) for p, _ in settings})
+    sizes = {}
+    for fit, level in levels.items():
+        reached = sum((total("df", fit) >= m).cast("int") for m in least)
+        sizes[fit] = stats.where(total("df", fit) > 0).groupBy("n", level.alias("level"), reached.alias("reached")).count().collect()
+
+    def has_place(params: TfidfParams, fit: tuple[str, ...]) -> Column:
+        known = F.col("n").between(params.ngram_lo, params.ngram_hi) & (total("df", fit) >= max(params.min_df, 1))
+        if params.max_features is None:
+            return known
+        found, lowest = 0, None
+        for row in sorted(sizes[fit], key=lambda r: -r["level"]):
+            if lowest is not None and row["level"] < lowest and found >= params.max_features:
+                break
+            if params.ngram_lo <= row["n"] <= params.ngram_hi and row["reached"] > least.index(max(params.min_df, 1)):
+                found, lowest = found + row["count"], row["level"]
+        return known & (levels[fit] >= (lowest or 0))
+
+    wanted = [has_place(*setting) for setting in settings]
+    few = written(stats.where(reduce(Column.__or__, wanted)), None, "frequent-terms")
+    return [few.where(w).select("term", total("df", fit).alias("df"), total("cf", fit).alias("cf"))
+            for w, (_, fit) in zip(wanted, settings)]
+
+
+def fit_settings(docs: DataFrame, settings: list[Setting]) -> list[TfidfModel]:
+    """A model for each setting, as :meth:`TfidfFeaturizer.fit` on the documents of its splits."""
+    sizes = {r["split"]: r["count"] for r in docs.groupBy("split").count().collect()}
+    return [TfidfFeaturizer(params)._model(stats, sum(sizes.get(split, 0) for split in fit))
+            for (params, fit), stats in zip(settings, settings_stats(docs, settings))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,38 +77,21 @@ SETTING = ["ngram_lo", "ngram_hi", "min_df", "max_features", "train_and_val"]
 def vocabularies_for_settings(docs: DataFrame, settings: list[dict]) -> DataFrame:
     """The vocabulary of each feature setting, one row per (setting, term).
 
-    Term statistics are computed once per fit set (train, or train plus dev)
-    for the widest n-gram range needed; a term's n-gram order is its number
-    of words, so each setting keeps the orders in its own range. The shared
-    statistics are checkpointed, and each setting's top-k is a distributed
-    ordered limit.
+    The terms of all settings are counted at once, in train and, for a setting
+    with ``train_and_val``, in train plus dev.
     """
-    from sifter.session import checkpoint_dir
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    parts = []
-    for tv in sorted({s["train_and_val"] for s in settings}):
-        group = [s for s in settings if s["train_and_val"] == tv]
-        lo = min(s["ngram_lo"] for s in group)
-        hi = max(s["ngram_hi"] for s in group)
-        fit = docs.where(F.col("split").isin("train", "dev") if tv else F.col("split") == "train")
-        stats = T.corpus_stats(fit, lo, hi).withColumn(
-            "n", F.size(F.split("term", " "))).checkpoint()
-        for s in group:
-            kept = stats.where(F.col("n").between(s["ngram_lo"], s["ngram_hi"]))
-            vocab = T.select_vocabulary(kept, s["min_df"], s["max_features"])
-            parts.append(vocab.select(*[F.lit(s[k]).alias(k) for k in SETTING],
-                                      "term", "idx", "df", "cf"))
-    if not parts:
-        return spark.createDataFrame([], "ngram_lo int, ngram_hi int, min_df int, "
-                                     "max_features int, train_and_val boolean, term string, "
-                                     "idx int, df bigint, cf bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("ngram_lo").cast("int"), F.col("ngram_hi").cast("int"),
-                      F.col("min_df").cast("int"), F.col("max_features").cast("int"),
-                      F.col("train_and_val").cast("boolean"), "term", "idx", "df", "cf")
+    if not settings:
+        return docs.sparkSession.createDataFrame([], "ngram_lo int, ngram_hi int, min_df int, "
+                                                 "max_features int, train_and_val boolean, term string, "
+                                                 "idx int, df bigint, cf bigint")
+    fits = [(T.TfidfParams(*[s[k] for k in SETTING[:4]]), ("train", "dev") if s["train_and_val"] else ("train",))
+            for s in settings]
+    parts = [T.select_vocabulary(stats, s["min_df"], s["max_features"]).select(
+                 *[F.lit(s[k]).alias(k) for k in SETTING], "term", "idx", "df", "cf")
+             for s, stats in zip(settings, T.settings_stats(docs, fits))]
+    return reduce(DataFrame.unionByName, parts).select(
+        F.col("ngram_lo").cast("int"), F.col("ngram_hi").cast("int"), F.col("min_df").cast("int"),
+        F.col("max_features").cast("int"), F.col("train_and_val").cast("boolean"), "term", "idx", "df", "cf")
 
 
 def vocabulary_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
