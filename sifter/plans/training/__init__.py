@@ -41,7 +41,7 @@ LOG_SCHEMA = "run string, phase string, epoch int, train_loss double, val_loss d
 
 
 class FeatureTable:
-    """Stored feature vectors of labelled documents, and their rows packed for training."""
+    """Feature vectors of labelled documents, and their rows packed for training."""
 
     def __init__(self, vectors: DataFrame, width: int, sparse: bool, model: TF.TfidfModel | None = None):
         self.vectors, self.width, self.sparse, self.model = vectors, width, sparse, model
@@ -49,10 +49,14 @@ class FeatureTable:
         self._packing = Lock()
 
     @classmethod
-    def tfidf(cls, docs: DataFrame, params: TF.TfidfParams, fit_splits: tuple[str, ...]) -> FeatureTable:
-        """TF-IDF fitted on the documents of ``fit_splits``, vectors of all ``docs``."""
+    def tfidf(cls, docs: DataFrame, params: TF.TfidfParams, fit_splits: tuple[str, ...], store: bool = True) -> FeatureTable:
+        """TF-IDF fitted on the documents of ``fit_splits``, vectors of all ``docs``.
+
+        Without ``store``, vectors are computed when they are read, which suits a job that reads each once.
+        """
         model = TF.TfidfFeaturizer(params).fit(docs.where(F.col("split").isin(*fit_splits)))
-        return cls(written(model.vectors(docs, keep=["label"]), None, "vectors"), model.size, True, model)
+        vectors = model.vectors(docs, keep=["label"])
+        return cls(written(vectors, None, "vectors") if store else vectors, model.size, True, model)
 
     def of(self, *splits: str) -> DataFrame:
         return self.vectors.where(F.col("split").isin(*splits))
@@ -138,7 +142,7 @@ def _labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_linear(spark: SparkSession, data_dir: str, path: str | None = None) -> TrainedRun:
     """Linear head on default TF-IDF, saved with its features and log below ``path``."""
     path = path or scratch_path(spark, "linear")
-    table = FeatureTable.tfidf(_labelled_docs(spark, data_dir), DEFAULT_FEATURES, ("train",))
+    table = FeatureTable.tfidf(_labelled_docs(spark, data_dir), DEFAULT_FEATURES, ("train",), store=False)
     result = fit_logistic(table)
     table.model.save(os.path.join(path, "features"))
     result.model.save(spark, os.path.join(path, "head"))
